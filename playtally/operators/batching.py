@@ -1,7 +1,7 @@
 """Cutting an arrival order into consumer batches.
 
 * ``with_seq_batch`` - batch = arrival sequence div batch size (sequence numbers given).
-* ``with_offset_batch`` - batch = (offset - the partition's first offset) div batch size.
+* ``offsets.with_offset_batch`` - batch = (offset - the partition's first offset) div batch size.
 * ``with_arrival_batch`` - batch = place in the global arrival order div batch size.
 * ``with_size_or_time_batch`` - the consumer's rule: a batch closes at its tenth message
   or at a message that arrives sixty seconds or more after the last close.
@@ -38,3 +38,187 @@ def file_batch_counts(timed: DataFrame) -> DataFrame:
     return per_file.join(numbered, "file_name").select(
         "batch_no", "window_start", "window_end", "genre", "count"
     )
+
+
+def with_arrival_batch(positioned: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE, position_col: str = "position") -> DataFrame:
+    """Add ``batch_no``: 1 for places 0 to ``batch_size - 1`` of the arrival order, 2 for the
+    next ``batch_size``, and so on."""
+    return positioned.withColumn(
+        "batch_no", (F.floor(F.col(position_col) / F.lit(batch_size)) + 1).cast("bigint")
+    )
+
+
+def arrival_order(df: DataFrame, position_col: str = "position") -> DataFrame:
+    """Number messages by arrival: broker time, then partition, then offset."""
+    return with_position(df, [F.col("broker_ts"), F.col("kafka_partition"), F.col("msg_offset")], position_col)
+
+
+# ---------------------------------------------------------------------------------------
+# Size-or-time batches.
+#
+# The consumer closes its open batch after a message joins when the batch holds
+# ``batch_size`` messages or the message arrived ``flush_seconds`` or more after the last
+# close (the first close time is the first message's arrival). After any close the state
+# is fully determined by the closing message, so the closes form a chain
+# ``next(p) = min(p + batch_size, first q with t[q] >= t[p] + flush)``.
+#
+# The arrival order is cut into chunks of ``chunk_rows`` places, each shipped with
+# ``batch_size`` neighbouring rows on both sides. The last close before a chunk lies in the
+# ``batch_size`` places before it, so a first pass follows the chain from each of those
+# candidates (chains merge quickly) and reports, per candidate, the last close inside the
+# chunk and the number of closes. The driver chains these few rows per chunk; a second
+# pass labels every row from its chunk's true entry. Groups never exceed
+# ``chunk_rows + 2 * batch_size`` rows, whatever the data's skew.
+# ---------------------------------------------------------------------------------------
+
+_SUMMARY_SCHEMA = "_chunk long, entry long, exit long, closes long"
+
+
+def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
+    """The two per-chunk pandas functions. Everything they use is defined here, so they
+    ship to Python workers by value and need no import of this package there."""
+
+    import numpy as np
+    import pandas as pd
+
+    def local_arrays(pdf, with_virtual_start):
+        pdf = pdf.sort_values("_pos", kind="stable")
+        pos = pdf["_pos"].to_numpy(dtype="int64")
+        t_us = pdf["_t"].to_numpy(dtype="int64")
+        if with_virtual_start:
+            # A virtual close just before the first message, at the first message's time.
+            pos = np.concatenate([np.array([-1], dtype="int64"), pos])
+            t_us = np.concatenate([t_us[:1], t_us])
+        return pdf, pos, t_us
+
+    def next_close(pos, t_us, i):
+        """Local index of the close after the close at local index ``i`` (or None)."""
+        by_time = int(np.searchsorted(t_us, t_us[i] + flush_us, side="left"))
+        nxt = min(i + size, by_time)
+        if nxt >= len(pos) or pos[nxt] >= total:
+            return None
+        return nxt
+
+    def summarize(pdf):
+        chunk = int(pdf["_chunk"].iloc[0])
+        a, b = chunk * chunk_rows, min((chunk + 1) * chunk_rows, total)
+        _, pos, t_us = local_arrays(pdf, chunk == 0)
+        candidates = []
+        for i in range(len(pos)):
+            if pos[i] >= a:
+                break
+            nxt = next_close(pos, t_us, i)
+            if nxt is None or pos[nxt] >= a:
+                candidates.append(i)
+        rows = []
+        seen = {}  # local index of a close -> (exit local index, closes after it to the exit)
+        for start in candidates:
+            path = []
+            i = exit_i = start
+            merged = None
+            while True:
+                nxt = next_close(pos, t_us, i)
+                if nxt is None or pos[nxt] >= b:
+                    break
+                if nxt in seen:
+                    merged = seen[nxt]
+                    break
+                path.append(nxt)
+                i = exit_i = nxt
+            tail = 0
+            if merged is not None:
+                exit_i, tail = merged[0], merged[1] + 1
+            for k, idx in enumerate(path):
+                seen[idx] = (exit_i, len(path) - k - 1 + tail)
+            rows.append((chunk, int(pos[start]), int(pos[exit_i]), len(path) + tail))
+        return pd.DataFrame(rows, columns=["_chunk", "entry", "exit", "closes"])
+
+    def label(pdf):
+        chunk = int(pdf["_chunk"].iloc[0])
+        entry = int(pdf["_entry"].iloc[0])
+        before = int(pdf["_before"].iloc[0])
+        a, b = chunk * chunk_rows, min((chunk + 1) * chunk_rows, total)
+        pdf, pos, t_us = local_arrays(pdf, chunk == 0)
+        # Follow the chain from the chunk's entry close to the first close at or after b.
+        i = int(np.searchsorted(pos, entry))
+        closes = [i]
+        while pos[i] < b:
+            nxt = next_close(pos, t_us, i)
+            if nxt is None:
+                break
+            closes.append(nxt)
+            i = nxt
+        close_pos = pos[np.array(closes, dtype="int64")]
+        own = pdf[(pdf["_pos"] >= a) & (pdf["_pos"] < b)].copy()
+        x = own["_pos"].to_numpy(dtype="int64")
+        # k = closes before x in the list; the first of them is the entry close.
+        k = np.searchsorted(close_pos, x, side="left")
+        prev_close = close_pos[k - 1]
+        has_next = k < len(close_pos)
+        next_pos = np.where(has_next, close_pos[np.minimum(k, len(close_pos) - 1)], total - 1)
+        # Closes before the chunk, plus those in [a, x), plus one.
+        own["batch_no"] = before + k
+        own["batch_size"] = (next_pos - prev_close).astype("int32")
+        return own[list(out_columns)]
+
+    return summarize, label
+
+
+def with_size_or_time_batch(
+    positioned: DataFrame,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    flush_seconds: float = 60,
+    time_col: str = "broker_ts",
+    position_col: str = "position",
+    chunk_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``batch_no`` (from 1) and ``batch_size`` under the size-or-time rule.
+
+    ``positioned`` holds dense 0-based arrival positions in ``position_col`` (see
+    ``arrival_order``) and arrival times in ``time_col`` that do not decrease along them.
+    """
+    from pyspark.sql import types as T
+
+    if chunk_rows < batch_size:
+        raise ValueError("chunk_rows must be at least batch_size")
+    spark = positioned.sparkSession
+    total = positioned.count()
+    if total == 0:
+        return positioned.withColumn("batch_no", F.lit(None).cast("bigint")).withColumn(
+            "batch_size", F.lit(None).cast("int")
+        ).limit(0)
+    flush_us = int(round(flush_seconds * 1_000_000))
+    pos = F.col(position_col)
+    home = F.floor(pos / F.lit(chunk_rows))
+    last_chunk = (total - 1) // chunk_rows
+    in_chunk = pos - home * F.lit(chunk_rows)
+    chunk_ids = F.array_compact(
+        F.array(
+            home,
+            F.when((in_chunk >= chunk_rows - batch_size) & (home < last_chunk), home + 1),
+            F.when((in_chunk < batch_size) & (home > 0), home - 1),
+        )
+    )
+    base = positioned.withColumn("_pos", pos).withColumn("_t", F.unix_micros(F.col(time_col)))
+    spread = base.withColumn("_chunk", F.explode(chunk_ids.cast("array<bigint>")))
+
+    out_columns = [*positioned.columns, "batch_no", "batch_size"]
+    summarize, label = _scan_functions(chunk_rows, batch_size, flush_us, total, out_columns)
+    summaries = spread.select("_chunk", "_pos", "_t").groupBy("_chunk").applyInPandas(summarize, _SUMMARY_SCHEMA).collect()
+    # Chain the chunks: a handful of rows per chunk reaches the driver.
+    by_chunk: dict[int, dict[int, tuple[int, int]]] = {}
+    for r in summaries:
+        by_chunk.setdefault(r["_chunk"], {})[r["entry"]] = (r["exit"], r["closes"])
+    resolved = []
+    entry, before = -1, 0
+    for chunk in range(last_chunk + 1):
+        resolved.append((chunk, entry, before))
+        exit_pos, closes = by_chunk[chunk][entry]
+        entry, before = exit_pos, before + closes
+    entries = spark.createDataFrame(resolved, "_chunk long, _entry long, _before long")
+
+    out_schema = T.StructType(
+        [*positioned.schema.fields, T.StructField("batch_no", T.LongType()), T.StructField("batch_size", T.IntegerType())]
+    )
+    labelled_in = spread.join(F.broadcast(entries), "_chunk")
+    return labelled_in.groupBy("_chunk").applyInPandas(label, out_schema)
