@@ -41,33 +41,44 @@ def _as_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def _parse(value: Column) -> tuple[Column, Column]:
-    """(usable, first array element) of a payload."""
+def payload_checks(value: Column) -> Column:
+    """``struct<_arr, _member, _utf8, _lead>``: the raw parse results of a payload.
+
+    Each part is computed once where this struct is evaluated; ``decode_checked`` turns
+    them into the decoded event. Evaluate it inside a generator (as
+    ``operators.messages.decode_messages`` does) so the optimizer neither copies the JSON
+    parse into pushed-down filters nor into every field.
+    """
     text = _as_text(value)
-    as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _EVENT_ARRAY, STRICT_JSON_OPTIONS)
-    as_member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    usable = F.coalesce(
-        F.is_valid_utf8(text)
-        & text.rlike(_LEADING_OBJECT)
-        & (F.size(as_array) == 1)
-        & as_member.isNotNull(),
-        F.lit(False),
+    return F.struct(
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), _EVENT_ARRAY, STRICT_JSON_OPTIONS).alias("_arr"),
+        F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_member"),
+        F.is_valid_utf8(text).alias("_utf8"),
+        text.rlike(_LEADING_OBJECT).alias("_lead"),
     )
-    return usable, as_array.getItem(0)
+
+
+def usable_from_checks(arr: Column, member: Column, utf8: Column, lead: Column) -> Column:
+    """True when the checks say the payload is one strict JSON object; never NULL."""
+    return F.coalesce(utf8 & lead & (F.size(arr) == 1) & member, F.lit(False))
 
 
 def usable_payload(value: Column) -> Column:
     """True when the payload (binary or string) is one strict JSON object; never NULL."""
-    return _parse(value)[0]
+    c = payload_checks(value)
+    return usable_from_checks(c["_arr"], c["_member"], c["_utf8"], c["_lead"])
 
 
 def decode_payload(value: Column) -> Column:
     """Decode a payload into ``struct<user_id, track_id, genre, timestamp, corrupt>``.
 
     ``corrupt`` is true exactly when the payload is not usable; the four fields are then
-    NULL.
+    NULL. A single-expression form for ad-hoc use: Spark may evaluate the parse once per
+    field. Whole tables and streams go through ``operators.messages.decode_messages``.
     """
-    usable, event = _parse(value)
+    c = payload_checks(value)
+    usable = usable_from_checks(c["_arr"], c["_member"], c["_utf8"], c["_lead"])
+    event = c["_arr"].getItem(0)
     return F.struct(
         *[F.when(usable, event.getField(name)).alias(name) for name in EVENT_FIELDS],
         (~usable).alias("corrupt"),

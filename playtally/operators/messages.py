@@ -7,17 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.codec import decode_payload
+from playtally.functions.codec import payload_checks, usable_from_checks
 from playtally.functions.event_time import parse_event_time
 from playtally.schema import EVENT_FIELDS
 
 MESSAGE_KEYS = ("kafka_partition", "msg_offset")
 
 
+def spread_small_scan(df: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer splits than the
+    cluster's default parallelism (a table of one file and one row group, or a small
+    micro-batch), so CPU-heavy decoding is not left to one task. Large inputs already come
+    in many splits and are left as they are. Rows are hashed on their unique ``keys``, so
+    the spread is even and the same on a retry."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
-    """``keep`` columns, the four event fields and ``corrupt`` for every message."""
-    decoded = messages.select(*keep, decode_payload(F.col("value")).alias("_e"))
-    return decoded.select(*keep, *[F.col("_e").getField(n).alias(n) for n in (*EVENT_FIELDS, "corrupt")])
+    """``keep`` columns, the four event fields and ``corrupt`` for every message.
+
+    The payload checks are produced by a one-row generator: the optimizer can neither
+    push later filters below it nor merge it into later projections, so every payload is
+    parsed exactly once while the rest of the plan stays in generated code.
+    """
+    keys = [k for k in MESSAGE_KEYS if k in messages.columns]
+    source = spread_small_scan(messages, keys) if keys else messages
+    checked = source.select(*keep, F.inline(F.array(payload_checks(F.col("value")))))
+    usable = usable_from_checks(F.col("_arr"), F.col("_member"), F.col("_utf8"), F.col("_lead"))
+    flagged = checked.select(*keep, "_arr", usable.alias("_usable"))
+    return flagged.select(
+        *keep,
+        *[F.when(F.col("_usable"), F.col("_arr")[0][name]).alias(name) for name in EVENT_FIELDS],
+        (~F.col("_usable")).alias("corrupt"),
+    )
 
 
 def timed_events(decoded: DataFrame) -> DataFrame:
@@ -27,8 +52,7 @@ def timed_events(decoded: DataFrame) -> DataFrame:
 
 def unusable_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload cannot be decoded, with the raw value unchanged."""
-    flagged = messages.withColumn("_corrupt", decode_payload(F.col("value")).getField("corrupt"))
-    return flagged.where(F.col("_corrupt")).drop("_corrupt")
+    return decode_messages(messages, messages.columns).where(F.col("corrupt")).select(*messages.columns)
 
 
 def untimed_messages(messages: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.codec import decode_payload, encode_event
+from playtally.functions.codec import encode_event
 from playtally.functions.event_time import render_iso_time
-from playtally.operators import batching
+from playtally.operators import batching, messages
 from playtally.operators.totals import play_totals, rank_genres
 from playtally.operators.window_counts import window_genre_counts, with_event_time
 from playtally.schema import DEFAULT_BATCH_SIZE, DEFAULT_TOPIC, DEFAULT_WINDOW, EVENT_FIELDS
@@ -92,5 +92,4 @@ def publish_play_events(spark: SparkSession, tables_dir: str, target_topic: str
     """
     folder = work_dir(spark, "published")
     topic.publish_archive(topic.event_messages(tables.plays(spark, tables_dir), target_topic), folder)
-    decoded = topic.read_published(spark, folder).select(decode_payload(F.col("value")).alias("e"))
-    return decoded.select(*[F.col("e").getField(name).alias(name) for name in EVENT_FIELDS])
+    return messages.decode_messages(topic.read_published(spark, folder), ()).select(*EVENT_FIELDS)
