@@ -73,6 +73,10 @@ def arrival_order(df: DataFrame, position_col: str = "position") -> DataFrame:
 
 _SUMMARY_SCHEMA = "_chunk long, entry long, exit long, closes long"
 
+# Bounds of a chunk of the arrival order handled by one pandas call.
+MIN_CHUNK_ROWS = 10_000
+MAX_CHUNK_ROWS = 1_000_000
+
 
 def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
     """The two per-chunk pandas functions. Everything they use is defined here, so they
@@ -170,19 +174,23 @@ def with_size_or_time_batch(
     flush_seconds: float = 60,
     time_col: str = "broker_ts",
     position_col: str = "position",
-    chunk_rows: int = 1_000_000,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Add ``batch_no`` (from 1) and ``batch_size`` under the size-or-time rule.
 
     ``positioned`` holds dense 0-based arrival positions in ``position_col`` (see
     ``arrival_order``) and arrival times in ``time_col`` that do not decrease along them.
+    ``chunk_rows`` defaults to about two chunks per core, at most ``MAX_CHUNK_ROWS``.
     """
     from pyspark.sql import types as T
 
-    if chunk_rows < batch_size:
-        raise ValueError("chunk_rows must be at least batch_size")
     spark = positioned.sparkSession
     total = positioned.count()
+    if chunk_rows is None:
+        per_core = -(-total // (2 * spark.sparkContext.defaultParallelism))
+        chunk_rows = min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, per_core))
+    if chunk_rows < batch_size:
+        raise ValueError("chunk_rows must be at least batch_size")
     if total == 0:
         return positioned.withColumn("batch_no", F.lit(None).cast("bigint")).withColumn(
             "batch_size", F.lit(None).cast("int")

@@ -86,7 +86,7 @@ def _arrival_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = messages.decode_messages(
         tables.play_messages(spark, tables_dir), ("broker_ts", "kafka_partition", "msg_offset")
     )
-    return batching.arrival_order(decoded)
+    return batching.arrival_order(decoded.drop("user_id", "track_id"))
 
 
 def stream_batch_partial_counts(spark: SparkSession, tables_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
