@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playtally.operators.ordering import with_position
 from playtally.operators.window_counts import window_genre_counts
@@ -182,8 +183,6 @@ def with_size_or_time_batch(
     ``arrival_order``) and arrival times in ``time_col`` that do not decrease along them.
     ``chunk_rows`` defaults to about two chunks per core, at most ``MAX_CHUNK_ROWS``.
     """
-    from pyspark.sql import types as T
-
     spark = positioned.sparkSession
     total = positioned.count()
     if chunk_rows is None:
@@ -228,5 +227,6 @@ def with_size_or_time_batch(
     out_schema = T.StructType(
         [*positioned.schema.fields, T.StructField("batch_no", T.LongType()), T.StructField("batch_size", T.IntegerType())]
     )
+    # One row per chunk (last_chunk + 1 rows, known here), so the broadcast is bounded.
     labelled_in = spread.join(F.broadcast(entries), "_chunk")
     return labelled_in.groupBy("_chunk").applyInPandas(label, out_schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import fs
 from playtally.operators import log_upkeep
 from playtally.operators.totals import genre_totals, rank_genres, top_genres
 from playtally.operators.window_counts import window_genre_counts, with_event_time
@@ -102,7 +101,3 @@ def merge_counts_into_compacted(spark: SparkSession, tables_dir: str) -> DataFra
     compact_log(spark, old, compacted_dir)
     new_counts = window_genre_counts(with_event_time(tables.plays(spark, tables_dir)))
     return merge_into_compacted(spark, compacted_dir, new_counts, f"plays:{tables_dir}")
-
-
-def log_exists(spark: SparkSession, log_dir: str) -> bool:
-    return fs.has_data_files(spark, log_dir)

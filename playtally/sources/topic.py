@@ -48,13 +48,16 @@ def stream_kafka(
     max_offsets_per_trigger: int | None = None,
     extra_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Messages of ``topic`` from the earliest offset, shaped like the archive."""
+    """Messages of ``topic`` from the earliest offset, shaped like the archive.
+
+    Spark's default ``failOnDataLoss=true`` is kept: if retention deleted messages the
+    checkpoint still expects, the stream fails instead of silently counting fewer plays.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from playtally.operators import messages, offsets
 from playtally.operators.window_counts import window_genre_counts, with_event_time
