@@ -102,6 +102,18 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     )
 
 
+def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, checkpoint_dir: str):
+    """Continuously publish a streaming DataFrame of ``topic, key, value`` rows to Kafka;
+    returns the StreamingQuery."""
+    return (
+        messages.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .options(**KAFKA_PRODUCER_OPTIONS)
+        .option("checkpointLocation", checkpoint_dir)
+        .start()
+    )
+
+
 def publish_archive(messages: DataFrame, folder: str) -> None:
     """Append ``topic, key, value`` rows to an archive folder, one sub-folder per topic."""
     messages.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(folder)
