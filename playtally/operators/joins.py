@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.session import checkpoint_root
+
 # Largest side, in rows, that the helpers broadcast after counting it.
 MAX_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows;
-    otherwise leave it to a shuffle join. Meant for small derived tables (one row per
-    topic partition, per commit, per chunk) whose size is not known from the schema."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    """Broadcast ``df`` when it proves to have at most ``max_rows`` rows; otherwise leave
+    it to a shuffle join.
+
+    Meant for small derived tables (one row per topic partition or per commit) whose size
+    the schema does not bound. At most ``max_rows + 1`` rows are materialised to prove the
+    size, and a small table is then broadcast from that copy, so it is computed once.
+    """
+    checkpoint_root(df.sparkSession)
+    head = df.limit(max_rows + 1).checkpoint(eager=True)
+    if head.count() <= max_rows:
+        return F.broadcast(head)
     return df
