@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -39,16 +41,20 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename it into place."""
+    """Create a small text file atomically: write a uniquely named sibling, then rename it
+    into place. Fails if ``path`` already exists; nothing is overwritten or deleted."""
     fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-write")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
     if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+        raise FileExistsError(path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
