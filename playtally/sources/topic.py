@@ -6,7 +6,7 @@ An archive folder (for example, a topic dumped to object storage by a connector)
 read once as a table or as a stream that picks up new files.
 
 Kafka needs the ``spark-sql-kafka`` connector on the classpath; publishing uses three
-retries and a five-second request timeout, like the original producer.
+retries and a five-second request timeout.
 """
 
 from __future__ import annotations
