@@ -59,3 +59,30 @@ def untimed_messages(messages: DataFrame) -> DataFrame:
     """Usable messages whose event time is missing or unparseable."""
     events = timed_events(decode_messages(messages))
     return events.where(F.col("event_time").isNull()).select(*MESSAGE_KEYS, "timestamp")
+
+
+def repeated_payloads(messages: DataFrame) -> DataFrame:
+    """Messages whose exact payload bytes arrived earlier on the same topic (producer
+    retries): ``kafka_partition, msg_offset`` of the repeat and ``first_partition,
+    first_offset`` of the payload's first arrival (broker time, then partition, offset).
+
+    The first arrival per payload is a ``min`` aggregate on (64-bit hash, payload bytes),
+    reduced map-side, so a payload repeated very often is never gathered in one task; the
+    join back on the same key leaves skewed keys to adaptive skew-join handling.
+    """
+    arrival = F.struct(F.col("broker_ts"), F.col("kafka_partition"), F.col("msg_offset"))
+    keyed = messages.where(F.col("value").isNotNull()).select(
+        "topic", F.xxhash64("value").alias("_h"), "value", arrival.alias("_arrival")
+    )
+    firsts = keyed.groupBy("topic", "_h", "value").agg(F.min("_arrival").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = firsts.where(F.col("_n") > 1).drop("_n")
+    return (
+        keyed.join(repeated, ["topic", "_h", "value"])
+        .where(F.col("_arrival") != F.col("_first"))
+        .select(
+            F.col("_arrival.kafka_partition").alias("kafka_partition"),
+            F.col("_arrival.msg_offset").alias("msg_offset"),
+            F.col("_first.kafka_partition").alias("first_partition"),
+            F.col("_first.msg_offset").alias("first_offset"),
+        )
+    )

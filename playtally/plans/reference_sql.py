@@ -193,3 +193,12 @@ FAILFAST_DECODE_SQL = f"""WITH {_DECODED},
 placed AS (SELECT *, row_number() OVER (ORDER BY broker_ts, kafka_partition, msg_offset) AS pos FROM decoded),
 stop AS (SELECT coalesce(min(pos), 9223372036854775807) AS first_bad FROM placed WHERE NOT usable)
 SELECT kafka_partition, msg_offset, user_id, track_id, genre, "timestamp" FROM placed, stop WHERE pos < first_bad"""
+
+REPEATED_PAYLOAD_REPORT_SQL = """SELECT kafka_partition, msg_offset, first_partition, first_offset FROM (
+  SELECT kafka_partition, msg_offset,
+         first_value(kafka_partition) OVER w AS first_partition, first_value(msg_offset) OVER w AS first_offset,
+         row_number() OVER w AS place
+  FROM play_messages WHERE value IS NOT NULL
+  WINDOW w AS (PARTITION BY topic, value ORDER BY broker_ts, kafka_partition, msg_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+WHERE place > 1"""

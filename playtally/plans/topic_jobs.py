@@ -37,6 +37,12 @@ def untimed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.untimed_messages(tables.play_messages(spark, tables_dir))
 
 
+def repeated_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message whose exact payload arrived earlier (a producer retry), with the first
+    arrival's partition and offset; such repeats are counted as plays like any message."""
+    return messages.repeated_payloads(tables.play_messages(spark, tables_dir))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str, lateness_seconds: int = 60) -> DataFrame:
     """Per window and genre: all plays, and those stored by the broker at least one window
     length (``lateness_seconds``) after their window closed."""
