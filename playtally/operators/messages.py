@@ -86,3 +86,12 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
             F.col("_first.msg_offset").alias("first_offset"),
         )
     )
+
+
+def unusable_summary(messages: DataFrame) -> DataFrame:
+    """Per partition and broker hour: all messages and those with an unusable payload."""
+    decoded = decode_messages(messages, ("kafka_partition", "broker_ts"))
+    hour = F.date_format(F.date_trunc("hour", F.col("broker_ts")), "yyyy-MM-dd HH:mm:ss")
+    return decoded.groupBy("kafka_partition", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("corrupt")).alias("unusable")
+    )

@@ -202,3 +202,8 @@ REPEATED_PAYLOAD_REPORT_SQL = """SELECT kafka_partition, msg_offset, first_parti
   WINDOW w AS (PARTITION BY topic, value ORDER BY broker_ts, kafka_partition, msg_offset
                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 WHERE place > 1"""
+
+UNUSABLE_MESSAGE_SUMMARY_SQL = f"""WITH {_DECODED}
+SELECT kafka_partition, strftime(make_timestamp(epoch_us(broker_ts) - ((epoch_us(broker_ts) % {_HOUR}) + {_HOUR}) % {_HOUR}), '%Y-%m-%d %H:%M:%S') AS hour_start,
+       count(*)::BIGINT AS messages, count(*) FILTER (WHERE NOT usable)::BIGINT AS unusable
+FROM decoded GROUP BY 1, 2"""

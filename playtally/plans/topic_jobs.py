@@ -31,6 +31,13 @@ def corrupt_message_quarantine(spark: SparkSession, tables_dir: str, quarantine_
     return spark.read.parquet(target)
 
 
+def unusable_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages and undecodable messages per partition and broker hour (UTC), to watch the
+    producers' health."""
+    pin_utc(spark)
+    return messages.unusable_summary(tables.play_messages(spark, tables_dir))
+
+
 def untimed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable messages that no window counts: their event time is missing or unparseable."""
     pin_utc(spark)

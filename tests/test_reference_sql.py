@@ -31,6 +31,7 @@ CASES = {
     "untimed_message_report": (topic_jobs.untimed_message_report, R.UNTIMED_MESSAGE_REPORT_SQL),
     "late_arrival_report": (topic_jobs.late_arrival_report, R.LATE_ARRIVAL_REPORT_SQL),
     "repeated_payload_report": (topic_jobs.repeated_payload_report, R.REPEATED_PAYLOAD_REPORT_SQL),
+    "unusable_message_summary": (topic_jobs.unusable_message_summary, R.UNUSABLE_MESSAGE_SUMMARY_SQL),
     "topic_batch_partial_counts": (topic_jobs.topic_batch_partial_counts, R.TOPIC_BATCH_PARTIAL_COUNTS_SQL),
     "consumer_lag": (topic_jobs.consumer_lag, R.CONSUMER_LAG_SQL),
     "resume_after_stop": (topic_jobs.resume_after_stop, R.RESUME_AFTER_STOP_SQL),
