@@ -142,7 +142,7 @@ DECODE_PLAY_MESSAGES_SQL = f"""WITH {_DECODED}
 SELECT kafka_partition, msg_offset, user_id, track_id, genre, "timestamp", NOT usable AS corrupt FROM decoded"""
 
 CORRUPT_MESSAGE_QUARANTINE_SQL = f"""WITH {_DECODED}
-SELECT kafka_partition, msg_offset, broker_ts, value FROM decoded WHERE NOT usable"""
+SELECT kafka_partition, msg_offset, make_timestamp(epoch_us(broker_ts)) AS broker_ts, value FROM decoded WHERE NOT usable"""
 
 UNTIMED_MESSAGE_REPORT_SQL = f"""WITH {_DECODED}
 SELECT kafka_partition, msg_offset, "timestamp" FROM events WHERE us IS NULL"""
