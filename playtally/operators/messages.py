@@ -14,14 +14,18 @@ from playtally.schema import EVENT_FIELDS
 MESSAGE_KEYS = ("kafka_partition", "msg_offset")
 
 
+# A scan is spread when it yields at most this share of the cluster's cores in splits.
+SPREAD_BELOW_SHARE = 4
+
+
 def spread_small_scan(df: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits than the
-    cluster's default parallelism (a table of one file and one row group, or a small
-    micro-batch), so CPU-heavy decoding is not left to one task. Large inputs already come
-    in many splits and are left as they are. Rows are hashed on their unique ``keys``, so
-    the spread is even and the same on a retry."""
+    """Spread rows over all cores when the input arrives in far fewer splits than the
+    cluster has cores (at most a quarter: a table of one file and one row group, or a
+    small micro-batch), so CPU-heavy decoding is not left to a few tasks. Inputs that
+    already keep most cores busy are not shuffled. Rows are hashed on their unique
+    ``keys``, so the spread is even and the same on a retry."""
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * SPREAD_BELOW_SHARE > target:
         return df
     return df.repartition(target, *keys)
 
