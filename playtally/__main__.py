@@ -20,13 +20,15 @@ from playtally.operators.synthetic import synthetic_plays
 from playtally.plans.log_jobs import analyze_results_log
 from playtally.schema import DEFAULT_TOPIC, EVENT_FIELDS
 from playtally.session import pin_utc
-from playtally.sources import topic
+from playtally.sources import event_files, topic
 from playtally.streaming import window_count_stream as wcs
 
 REQUEST_SCHEMA = "request_id bigint, topic string, rate int, total bigint, duration int, start_ts timestamp, seed bigint"
 
 
 def _source(spark, args):
+    if getattr(args, "drop_folder", None):
+        return event_files.stream_event_files(spark, args.drop_folder, args.max_files_per_trigger)
     if args.archive:
         return topic.stream_archive(spark, args.archive, max_files_per_trigger=args.max_files_per_trigger)
     return topic.stream_kafka(spark, args.bootstrap_servers, args.topic, extra_options=wcs.kafka_batch_options())
@@ -44,9 +46,11 @@ def produce(spark, args) -> None:
 
 def stream(spark, args) -> None:
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
+    from_files = bool(args.drop_folder)
     query = wcs.start_window_count_stream(
         _source(spark, args), args.output_path, args.checkpoint_location, trigger=trigger,
-        quarantine_dir=args.quarantine_path, preview=args.preview,
+        events=wcs.file_events if from_files else wcs.topic_events,
+        quarantine_dir=None if from_files else args.quarantine_path, preview=args.preview,
     )
     query.awaitTermination()
 
@@ -89,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     p = commands.add_parser("stream", help="count plays into the results log")
     topic_options(p)
     stream_options(p)
-    p.add_argument("--quarantine-path")
+    p.add_argument("--drop-folder", help="read dropped JSON-lines event files instead of a topic")
+    p.add_argument("--quarantine-path", help="where undecodable topic messages are kept")
     p.add_argument("--trigger-seconds", type=int, default=10)
     p.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     p.add_argument("--preview", action="store_true", help="print each batch's counts")
