@@ -67,12 +67,17 @@ def arrival_order(df: DataFrame, position_col: str = "position") -> DataFrame:
 # ``batch_size`` neighbouring rows on both sides. The last close before a chunk lies in the
 # ``batch_size`` places before it, so a first pass follows the chain from each of those
 # candidates (chains merge quickly) and reports, per candidate, the last close inside the
-# chunk and the number of closes. The driver chains these few rows per chunk; a second
-# pass labels every row from its chunk's true entry. Groups never exceed
-# ``chunk_rows + 2 * batch_size`` rows, whatever the data's skew.
+# chunk and the number of closes. These per-chunk maps compose associatively, so they are
+# linked by a three-phase scan: maps are composed within blocks of chunks in parallel,
+# only the block maps (at most ``batch_size`` rows per block) are linked on the driver,
+# and each block then resolves its chunks' entries in parallel. A last pass labels every
+# row from its chunk's true entry. No group exceeds ``chunk_rows + 2 * batch_size`` rows
+# or ``chunks_per_block * batch_size`` summary rows, whatever the data's skew.
 # ---------------------------------------------------------------------------------------
 
 _SUMMARY_SCHEMA = "_chunk long, entry long, exit long, closes long"
+_BLOCK_SCHEMA = "_block long, entry long, exit long, closes long"
+_RESOLVED_SCHEMA = "_chunk long, _entry long, _before long"
 
 # Bounds of a chunk of the arrival order handled by one pandas call.
 MIN_CHUNK_ROWS = 10_000
@@ -169,6 +174,59 @@ def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
     return summarize, label
 
 
+def _link_functions():
+    """Pandas functions that compose per-chunk maps into block maps and resolve each
+    chunk's entry inside a block. Self-contained, like ``_scan_functions``."""
+
+    import pandas as pd
+
+    def maps_of(pdf):
+        maps = {}
+        for chunk, entry, exit_pos, closes in pdf[["_chunk", "entry", "exit", "closes"]].itertuples(index=False):
+            maps.setdefault(int(chunk), {})[int(entry)] = (int(exit_pos), int(closes))
+        return maps
+
+    def compose_block(pdf):
+        block = int(pdf["_block"].iloc[0])
+        maps = maps_of(pdf)
+        chunks = sorted(maps)
+        rows = []
+        for start in maps[chunks[0]]:
+            entry, total = start, 0
+            for chunk in chunks:
+                entry, closes = maps[chunk][entry]
+                total += closes
+            rows.append((block, start, entry, total))
+        return pd.DataFrame(rows, columns=["_block", "entry", "exit", "closes"])
+
+    def resolve_block(pdf):
+        maps = maps_of(pdf)
+        entry, before = int(pdf["_block_entry"].iloc[0]), int(pdf["_block_before"].iloc[0])
+        rows = []
+        for chunk in sorted(maps):
+            rows.append((chunk, entry, before))
+            entry, closes = maps[chunk][entry]
+            before += closes
+        return pd.DataFrame(rows, columns=["_chunk", "_entry", "_before"])
+
+    return compose_block, resolve_block
+
+
+def _link_on_driver(maps, key: str, count: int) -> list[tuple[int, int, int]]:
+    """Chain ``count`` consecutive maps (rows of ``key, entry, exit, closes``) from the
+    virtual start: ``(key, entry, closes before)`` for each."""
+    by_key: dict[int, dict[int, tuple[int, int]]] = {}
+    for r in maps:
+        by_key.setdefault(r[key], {})[r["entry"]] = (r["exit"], r["closes"])
+    linked = []
+    entry, before = -1, 0
+    for k in range(count):
+        linked.append((k, entry, before))
+        entry, closes = by_key[k][entry]
+        before += closes
+    return linked
+
+
 def with_size_or_time_batch(
     positioned: DataFrame,
     batch_size: int = DEFAULT_BATCH_SIZE,
@@ -176,12 +234,14 @@ def with_size_or_time_batch(
     time_col: str = "broker_ts",
     position_col: str = "position",
     chunk_rows: int | None = None,
+    chunks_per_block: int = 1000,
 ) -> DataFrame:
     """Add ``batch_no`` (from 1) and ``batch_size`` under the size-or-time rule.
 
     ``positioned`` holds dense 0-based arrival positions in ``position_col`` (see
     ``arrival_order``) and arrival times in ``time_col`` that do not decrease along them.
-    ``chunk_rows`` defaults to about two chunks per core, at most ``MAX_CHUNK_ROWS``.
+    ``chunk_rows`` defaults to about two chunks per core, at most ``MAX_CHUNK_ROWS``;
+    ``chunks_per_block`` chunks are linked together in one task.
     """
     spark = positioned.sparkSession
     total = positioned.count()
@@ -211,18 +271,28 @@ def with_size_or_time_batch(
 
     out_columns = [*positioned.columns, "batch_no", "batch_size"]
     summarize, label = _scan_functions(chunk_rows, batch_size, flush_us, total, out_columns)
-    summaries = spread.select("_chunk", "_pos", "_t").groupBy("_chunk").applyInPandas(summarize, _SUMMARY_SCHEMA).collect()
-    # Chain the chunks: a handful of rows per chunk reaches the driver.
-    by_chunk: dict[int, dict[int, tuple[int, int]]] = {}
-    for r in summaries:
-        by_chunk.setdefault(r["_chunk"], {})[r["entry"]] = (r["exit"], r["closes"])
-    resolved = []
-    entry, before = -1, 0
-    for chunk in range(last_chunk + 1):
-        resolved.append((chunk, entry, before))
-        exit_pos, closes = by_chunk[chunk][entry]
-        entry, before = exit_pos, before + closes
-    entries = spark.createDataFrame(resolved, "_chunk long, _entry long, _before long")
+    summaries = (
+        spread.select("_chunk", "_pos", "_t")
+        .groupBy("_chunk")
+        .applyInPandas(summarize, _SUMMARY_SCHEMA)
+        .withColumn("_block", F.floor(F.col("_chunk") / F.lit(chunks_per_block)).cast("bigint"))
+    )
+    if last_chunk < chunks_per_block:
+        # One block: at most batch_size rows for each of at most chunks_per_block chunks.
+        entries = spark.createDataFrame(_link_on_driver(summaries.collect(), "_chunk", last_chunk + 1), _RESOLVED_SCHEMA)
+    else:
+        summaries = summaries.checkpoint(eager=True)
+        compose_block, resolve_block = _link_functions()
+        block_maps = summaries.groupBy("_block").applyInPandas(compose_block, _BLOCK_SCHEMA).collect()
+        # At most batch_size rows per block of chunks reach the driver.
+        linked = _link_on_driver(block_maps, "_block", last_chunk // chunks_per_block + 1)
+        block_entries = spark.createDataFrame(linked, "_block long, _block_entry long, _block_before long")
+        # One row per block of chunks, known here, so the broadcast is bounded.
+        entries = (
+            summaries.join(F.broadcast(block_entries), "_block")
+            .groupBy("_block")
+            .applyInPandas(resolve_block, _RESOLVED_SCHEMA)
+        )
 
     out_schema = T.StructType(
         [*positioned.schema.fields, T.StructField("batch_no", T.LongType()), T.StructField("batch_size", T.IntegerType())]

@@ -62,14 +62,14 @@ def test_rank_rows_small_and_distributed_agree(spark, monkeypatch):
     assert small == large == {1: "c", 2: "a", 3: "b", 4: None, 5: ""}
 
 
-@pytest.mark.parametrize("chunk_rows", [10, 13, 57, 1000])
-def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows):
+@pytest.mark.parametrize("chunk_rows,chunks_per_block", [(10, 1), (10, 3), (13, 1000), (57, 2), (1000, 1000)])
+def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows, chunks_per_block):
     from playtally.operators import ordering
 
     monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 100 if chunk_rows == 13 else 100_000)
     df = _messages(spark, 400, 7)
     positioned = batching.arrival_order(df)
-    got = batching.with_size_or_time_batch(positioned, chunk_rows=chunk_rows).collect()
+    got = batching.with_size_or_time_batch(positioned, chunk_rows=chunk_rows, chunks_per_block=chunks_per_block).collect()
     ordered = sorted(got, key=lambda r: r.position)
     times = [int(r.broker_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) for r in ordered]
     assert [(r.batch_no, r.batch_size) for r in ordered] == size_or_time_reference(times)
@@ -78,7 +78,7 @@ def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows):
 def test_size_or_time_batches_on_the_topic(spark, data_dir):
     messages = tables.play_messages(spark, f"{data_dir}/sf0.01").select("broker_ts", "kafka_partition", "msg_offset")
     positioned = batching.arrival_order(messages)
-    got = batching.with_size_or_time_batch(positioned, chunk_rows=5000).select(
+    got = batching.with_size_or_time_batch(positioned, chunk_rows=2000, chunks_per_block=4).select(
         "position", F.unix_micros("broker_ts").alias("t"), "batch_no", "batch_size"
     ).collect()
     ordered = sorted(got, key=lambda r: r.position)
