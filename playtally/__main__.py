@@ -57,7 +57,8 @@ def stream(spark, args) -> None:
 
 def demo(spark, args) -> None:
     produce(spark, args)
-    wcs.run_bounded(lambda: _source(spark, args), args.output_path, args.checkpoint_location, args.duration_seconds)
+    run_seconds = args.duration_seconds if args.duration_seconds is not None else args.duration or 60
+    wcs.run_bounded(lambda: _source(spark, args), args.output_path, args.checkpoint_location, run_seconds)
     analyze_results_log(spark, args.output_path)
 
 
@@ -71,18 +72,18 @@ def _parser() -> argparse.ArgumentParser:
 
     def topic_options(p):
         p.add_argument("--bootstrap-servers", default="localhost:9092")
-        p.add_argument("--topic", default=DEFAULT_TOPIC)
+        p.add_argument("--topic", "--input-topic", dest="topic", default=DEFAULT_TOPIC)
         p.add_argument("--archive", help="topic archive folder to use instead of Kafka")
 
-    def generator_options(p):
+    def generator_options(p, duration_default=None):
         p.add_argument("--rate", type=int, default=1, help="events per second")
         p.add_argument("--total", type=int, default=100, help="events when no duration is given")
-        p.add_argument("--duration", type=int, help="seconds of traffic; overrides --total")
+        p.add_argument("--duration", type=int, default=duration_default, help="seconds of traffic; overrides --total")
         p.add_argument("--seed", type=int, help="random seed (reproducible output)")
         p.add_argument("--start", help="time of the first event, ISO-8601 (default: now)")
 
-    def stream_options(p):
-        p.add_argument("--output-path", default="./output")
+    def stream_options(p, output_default="./output"):
+        p.add_argument("--output-path", default=output_default)
         p.add_argument("--checkpoint-location", default="./checkpoint")
         p.add_argument("--max-files-per-trigger", type=int, default=1)
 
@@ -101,12 +102,12 @@ def _parser() -> argparse.ArgumentParser:
 
     p = commands.add_parser("demo", help="produce, count for a fixed time, then rank")
     topic_options(p)
-    generator_options(p)
-    stream_options(p)
-    p.add_argument("--duration-seconds", type=float, default=60)
+    generator_options(p, duration_default=60)
+    stream_options(p, output_default="./demo_output")
+    p.add_argument("--duration-seconds", type=float, help="stream run time (default: --duration)")
 
     p = commands.add_parser("analyze", help="rank the genres of a results log")
-    p.add_argument("--results-path", default="./output")
+    p.add_argument("--results-path", default="./demo_output")
     p.add_argument("--top", type=int, default=20)
     return parser
 
