@@ -75,8 +75,9 @@ def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows, chu
     assert [(r.batch_no, r.batch_size) for r in ordered] == size_or_time_reference(times)
 
 
-def test_size_or_time_batches_on_the_topic(spark, data_dir):
-    messages = tables.play_messages(spark, f"{data_dir}/sf0.01").select("broker_ts", "kafka_partition", "msg_offset")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_size_or_time_batches_on_the_topic(spark, data_dir, folder):
+    messages = tables.play_messages(spark, f"{data_dir}/{folder}").select("broker_ts", "kafka_partition", "msg_offset")
     positioned = batching.arrival_order(messages)
     got = batching.with_size_or_time_batch(positioned, chunk_rows=2000, chunks_per_block=4).select(
         "position", F.unix_micros("broker_ts").alias("t"), "batch_no", "batch_size"
