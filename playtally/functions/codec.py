@@ -52,7 +52,11 @@ def payload_checks(value: Column) -> Column:
     text = _as_text(value)
     return F.struct(
         F.from_json(F.concat(F.lit("["), text, F.lit("]")), _EVENT_ARRAY, STRICT_JSON_OPTIONS).alias("_arr"),
-        F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull().alias("_member"),
+        # Text after the object can only hide from the array form when it starts with "]",
+        # so payloads without a "]" skip the second parse.
+        F.when(~text.contains("]"), F.lit(True))
+        .otherwise(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+        .alias("_member"),
         F.is_valid_utf8(text).alias("_utf8"),
         text.rlike(_LEADING_OBJECT).alias("_lead"),
     )
