@@ -103,7 +103,8 @@ def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
 
     def next_close(pos, t_us, i):
         """Local index of the close after the close at local index ``i`` (or None)."""
-        by_time = int(np.searchsorted(t_us, t_us[i] + flush_us, side="left"))
+        # The first later message at least flush_us after this close (never this one).
+        by_time = max(i + 1, int(np.searchsorted(t_us, t_us[i] + flush_us, side="left")))
         nxt = min(i + size, by_time)
         if nxt >= len(pos) or pos[nxt] >= total:
             return None

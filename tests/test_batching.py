@@ -75,6 +75,16 @@ def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows, chu
     assert [(r.batch_no, r.batch_size) for r in ordered] == size_or_time_reference(times)
 
 
+@pytest.mark.parametrize("size,flush_seconds", [(1, 60), (3, 5), (10, 0), (7, 0.5)])
+def test_size_or_time_batches_other_parameters(spark, size, flush_seconds):
+    positioned = batching.arrival_order(_messages(spark, 300, 11))
+    got = batching.with_size_or_time_batch(positioned, batch_size=size, flush_seconds=flush_seconds, chunk_rows=23,
+                                           chunks_per_block=4).collect()
+    ordered = sorted(got, key=lambda r: r.position)
+    times = [int(r.broker_ts.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000) for r in ordered]
+    assert [(r.batch_no, r.batch_size) for r in ordered] == size_or_time_reference(times, size, int(flush_seconds * 1_000_000))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_size_or_time_batches_on_the_topic(spark, data_dir, folder):
     messages = tables.play_messages(spark, f"{data_dir}/{folder}").select("broker_ts", "kafka_partition", "msg_offset")
