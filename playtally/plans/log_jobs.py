@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.operators import log_upkeep
 from playtally.operators.totals import genre_totals, rank_genres, top_genres
 from playtally.operators.window_counts import window_genre_counts, with_event_time
+from playtally.schema import COUNTS_SCHEMA
 from playtally.session import pin_utc, work_dir
 from playtally.sources import results_log, tables, versioned
 
@@ -81,7 +82,10 @@ def merge_into_compacted(spark: SparkSession, compacted_dir: str, new_counts: Da
     """
     applied = versioned.applied_ids(spark, compacted_dir)
     if merge_id not in applied:
-        current = versioned.read_current(spark, compacted_dir)
+        if versioned.current_version(spark, compacted_dir) is None:
+            current = spark.createDataFrame([], COUNTS_SCHEMA)  # the first merge creates the table
+        else:
+            current = versioned.read_current(spark, compacted_dir)
         merged = log_upkeep.add_counts(current, log_upkeep.empty_genre_as_null(new_counts))
         versioned.commit(spark, compacted_dir, merged, applied | {merge_id})
     return versioned.read_current(spark, compacted_dir)

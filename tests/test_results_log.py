@@ -83,3 +83,9 @@ def test_retried_batches_are_found(spark):
     log = spark.createDataFrame([(1, *W, "pop", 2), (1, *W, "pop", 2), (2, *W, "pop", 2), (3, *W, None, None), (3, *W, None, None)], LOG)
     assert sorted(r.batch_id for r in log_upkeep.retried_batches(log).collect()) == [1, 3]
     assert log_upkeep.without_retries(log).count() == 2
+
+
+def test_first_merge_creates_the_compacted_table(spark, scratch):
+    new = spark.createDataFrame([(*W, "pop", 5), (*W, "", 2)], COUNTS)
+    merged = {(r.window_start, r.genre): r["count"] for r in log_jobs.merge_into_compacted(spark, f"{scratch}/t", new, "a").collect()}
+    assert merged == {(W[0], "pop"): 5, (W[0], None): 2}
