@@ -119,6 +119,9 @@ def publish_archive(messages: DataFrame, folder: str) -> None:
     messages.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(folder)
 
 
+PUBLISHED_SCHEMA = "key binary, value binary, topic string"
+
+
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Messages appended by ``publish_archive``: ``topic, key, value``."""
-    return spark.read.parquet(folder)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(folder).select("topic", "key", "value")
