@@ -100,6 +100,10 @@ SELECT seq, strftime(make_timestamp(us), '%Y-%m-%dT%H:%M:%S')
                THEN '.' || lpad((((us % 1000000) + 1000000) % 1000000)::VARCHAR, 6, '0') ELSE '' END AS iso_time
 FROM timed WHERE us IS NOT NULL"""
 
+# Compact JSON with the four keys in order; Spark's to_json writes the same text.
+ENCODE_PLAY_EVENTS_SQL = """SELECT seq, to_json({'user_id': user_id, 'track_id': track_id, 'genre': genre,
+                      'timestamp': "timestamp"})::VARCHAR AS value FROM plays"""
+
 PLAY_EVENT_FIELDS_SQL = """SELECT user_id, track_id, genre, "timestamp" FROM plays"""
 
 RESULTS_CSV_ROUNDTRIP_SQL = f"""WITH {_TIMED_PLAYS}

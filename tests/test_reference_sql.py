@@ -17,6 +17,7 @@ CASES = {
     "genre_totals_direct": (play_jobs.genre_totals_direct, R.GENRE_TOTALS_DIRECT_SQL),
     "parse_event_time": (play_jobs.parse_event_time, R.PARSE_EVENT_TIME_SQL),
     "render_event_time": (play_jobs.render_event_time, R.RENDER_EVENT_TIME_SQL),
+    "encode_play_events": (play_jobs.encode_play_events, R.ENCODE_PLAY_EVENTS_SQL),
     "event_file_roundtrip": (play_jobs.event_file_roundtrip, R.PLAY_EVENT_FIELDS_SQL),
     "results_csv_roundtrip": (play_jobs.results_csv_roundtrip, R.RESULTS_CSV_ROUNDTRIP_SQL),
     "publish_play_events": (play_jobs.publish_play_events, R.PLAY_EVENT_FIELDS_SQL),
