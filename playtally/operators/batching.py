@@ -101,25 +101,28 @@ def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
             t_us = np.concatenate([t_us[:1], t_us])
         return pdf, pos, t_us
 
-    def next_close(pos, t_us, i):
-        """Local index of the close after the close at local index ``i`` (or None)."""
+    def next_closes(pos, t_us):
+        """For every local index, the local index of the next close, or -1 for none."""
+        n = len(pos)
+        here = np.arange(n)
         # The first later message at least flush_us after this close (never this one).
-        by_time = max(i + 1, int(np.searchsorted(t_us, t_us[i] + flush_us, side="left")))
-        nxt = min(i + size, by_time)
-        if nxt >= len(pos) or pos[nxt] >= total:
-            return None
-        return nxt
+        by_time = np.maximum(here + 1, np.searchsorted(t_us, t_us + flush_us, side="left"))
+        nxt = np.minimum(here + size, by_time)
+        ok = nxt < n
+        ok[ok] = pos[nxt[ok]] < total
+        return np.where(ok, nxt, -1).tolist()
 
     def summarize(pdf):
         chunk = int(pdf["_chunk"].iloc[0])
         a, b = chunk * chunk_rows, min((chunk + 1) * chunk_rows, total)
         _, pos, t_us = local_arrays(pdf, chunk == 0)
+        following = next_closes(pos, t_us)
         candidates = []
         for i in range(len(pos)):
             if pos[i] >= a:
                 break
-            nxt = next_close(pos, t_us, i)
-            if nxt is None or pos[nxt] >= a:
+            nxt = following[i]
+            if nxt < 0 or pos[nxt] >= a:
                 candidates.append(i)
         rows = []
         seen = {}  # local index of a close -> (exit local index, closes after it to the exit)
@@ -128,8 +131,8 @@ def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
             i = exit_i = start
             merged = None
             while True:
-                nxt = next_close(pos, t_us, i)
-                if nxt is None or pos[nxt] >= b:
+                nxt = following[i]
+                if nxt < 0 or pos[nxt] >= b:
                     break
                 if nxt in seen:
                     merged = seen[nxt]
@@ -150,12 +153,13 @@ def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
         before = int(pdf["_before"].iloc[0])
         a, b = chunk * chunk_rows, min((chunk + 1) * chunk_rows, total)
         pdf, pos, t_us = local_arrays(pdf, chunk == 0)
+        following = next_closes(pos, t_us)
         # Follow the chain from the chunk's entry close to the first close at or after b.
         i = int(np.searchsorted(pos, entry))
         closes = [i]
         while pos[i] < b:
-            nxt = next_close(pos, t_us, i)
-            if nxt is None:
+            nxt = following[i]
+            if nxt < 0:
                 break
             closes.append(nxt)
             i = nxt
