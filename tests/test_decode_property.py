@@ -73,7 +73,7 @@ def payloads(draw):
     return data
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
 @given(st.lists(payloads(), min_size=40, max_size=40))
 def test_decoder_agrees_with_the_rule(spark, batch):
     rows = [(0, i, p) for i, p in enumerate(batch)]

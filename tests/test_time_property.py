@@ -51,7 +51,7 @@ def event_times(draw):
     return date + sep + clock + fraction + zone
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
 @given(st.lists(event_times(), min_size=60, max_size=60))
 def test_parse_agrees_with_the_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
