@@ -46,6 +46,7 @@ _keys = st.sampled_from([*EVENT_FIELDS, "x", "client"])
 _object = st.dictionaries(_keys, _value, max_size=6)
 
 
+# Payloads made up for the test: generated objects, some deliberately damaged.
 @st.composite
 def payloads(draw):
     obj = draw(_object)

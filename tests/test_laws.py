@@ -53,6 +53,7 @@ def test_topic_partials_sum_to_window_counts(spark, data_dir):
 
 
 def test_kafka_rows_take_the_archive_shape(spark):
+    # A made-up row shaped like Spark's Kafka source output.
     raw = spark.createDataFrame(
         [(b"k", b'{"genre": "pop"}', "music-plays", 3, 42, dt.datetime(2026, 3, 2), 0)],
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
