@@ -15,8 +15,13 @@ from playtally.session import pin_utc, work_dir
 from playtally.sources import event_files, results_log, tables, topic
 
 
-def _timed_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_event_time(tables.plays(spark, tables_dir))
+def _timed_plays(spark: SparkSession, tables_dir: str, all_rows: bool = False) -> DataFrame:
+    """Plays with their parsed event time. Unless ``all_rows``, plays without any time
+    text are left out first; that filter reaches the Parquet scan."""
+    plays = tables.plays(spark, tables_dir)
+    if not all_rows:
+        plays = plays.where(F.col("timestamp").isNotNull())
+    return with_event_time(plays)
 
 
 def window_genre_counts_job(spark: SparkSession, tables_dir: str, window: str = DEFAULT_WINDOW) -> DataFrame:
@@ -41,7 +46,8 @@ def batch_partial_counts(spark: SparkSession, tables_dir: str, batch_size: int =
 def file_batch_partial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Partial counts per file batch (one dropped file per batch), window and genre."""
     pin_utc(spark)
-    return batching.file_batch_counts(_timed_plays(spark, tables_dir))
+    # Every file takes a batch number, even one whose rows have no time.
+    return batching.file_batch_counts(_timed_plays(spark, tables_dir, all_rows=True))
 
 
 def genre_totals_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
