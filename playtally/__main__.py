@@ -35,6 +35,7 @@ def _source(spark, args):
 
 
 def produce(spark, args) -> None:
+    """Generate one request's synthetic plays and publish them."""
     start = dt.datetime.fromisoformat(args.start) if args.start else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     request = spark.createDataFrame([(0, args.topic, args.rate, args.total, args.duration, start, args.seed)], REQUEST_SCHEMA)
     messages = topic.event_messages(synthetic_plays(request).select("topic", *EVENT_FIELDS))
@@ -45,6 +46,7 @@ def produce(spark, args) -> None:
 
 
 def stream(spark, args) -> None:
+    """Run the counting stream until it stops (or once, with ``--available-now``)."""
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
     from_files = bool(args.drop_folder)
     query = wcs.start_window_count_stream(
@@ -56,6 +58,7 @@ def stream(spark, args) -> None:
 
 
 def demo(spark, args) -> None:
+    """Produce plays, count them for a fixed time with a final pass, then print the ranking."""
     produce(spark, args)
     run_seconds = args.duration_seconds if args.duration_seconds is not None else args.duration or 60
     wcs.run_bounded(lambda: _source(spark, args), args.output_path, args.checkpoint_location, run_seconds)
@@ -63,6 +66,7 @@ def demo(spark, args) -> None:
 
 
 def analyze(spark, args) -> None:
+    """Print the genre ranking of a results log."""
     analyze_results_log(spark, args.results_path, args.top)
 
 
@@ -113,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen command on the session from the builder."""
     args = _parser().parse_args(argv)
     spark = pin_utc(SparkSession.builder.appName(f"playtally-{args.command}").getOrCreate())
     {"produce": produce, "stream": stream, "demo": demo, "analyze": analyze}[args.command](spark, args)

@@ -25,6 +25,7 @@ from playtally.schema import GENRES
 
 
 def event_count(rate: Column, total: Column, duration: Column) -> Column:
+    """Events a request asks for: ``total``, or ``rate * duration`` when a duration is set."""
     return F.when(duration.isNull(), total).otherwise(rate.cast("bigint") * duration.cast("bigint"))
 
 

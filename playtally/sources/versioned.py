@@ -49,6 +49,7 @@ def applied_ids(spark: SparkSession, table_dir: str) -> set[str]:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of the current version; fails when no version is committed yet."""
     path = current_version(spark, table_dir)
     if path is None:
         raise FileNotFoundError(f"no committed version in {table_dir}")
