@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.jaccard_join import near_duplicate_components
+from playtally.llm.line_rules import document_verdicts
 from playtally.llm.text_classifiers import (
     fit_quality_model,
     fit_toxicity_model,
@@ -36,3 +37,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model fitted on labels outside the held-out third."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     return _verdicts(with_toxicity_score(docs.select("doc_id", "text"), fit_toxicity_model(docs, labels)), 0.7)
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document and whether the quality rules keep it."""
+    return document_verdicts(read_table(spark, tables_dir, "documents")).drop("row_key")

@@ -66,15 +66,15 @@ def _training_rows(sample: DataFrame, terms: TermFunction) -> tuple[Rows, np.nda
     return [rows[i] for i in order], labels[order]
 
 
-def _steady(labels: np.ndarray) -> float:
+def _steady(labels: np.ndarray, part: float) -> float:
     """L1 penalty in step with the chance part of a weight's evidence, which grows as a root."""
-    return 0.08 * float(np.sqrt(min(labels.sum(), len(labels) - labels.sum())))
+    return part * float(np.sqrt(min(labels.sum(), len(labels) - labels.sum())))
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = ROWS_PER_CLASS) -> FactorizationMachine:
     """Logistic regression on word n-grams. Without any labelled text it scores 0.5."""
     rows, y = _training_rows(labelled_sample(docs, labels, label, per_class), ngram_terms)
-    weights, bias = train_ftrl(rows, y, 1 << TERM_BITS, l1=min(0.5, _steady(y)))
+    weights, bias = train_ftrl(rows, y, 1 << TERM_BITS, l1=min(0.5, _steady(y, 0.08)))
     terms = np.flatnonzero(weights)
     return FactorizationMachine(terms, weights[terms].astype(np.float64), np.zeros((len(terms), 0)), bias)
 
@@ -82,7 +82,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = ROWS_PER_CLASS) -> FactorizationMachine:
     """Factorization machine on words and their beginnings. Without any labelled text it scores 0.5."""
     rows, y = _training_rows(labelled_sample(docs, labels, label, per_class), stem_terms)
-    return train_factorization_machine(rows, y, 1 << TERM_BITS, l1=_steady(y))
+    return train_factorization_machine(rows, y, 1 << TERM_BITS, l1=_steady(y, 0.2))
 
 
 def _with_score(df: DataFrame, model: FactorizationMachine, terms: TermFunction, text_col: str, score_col: str) -> DataFrame:
