@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.jaccard_join import near_duplicate_components
 from playtally.llm.line_rules import document_verdicts
+from playtally.llm.sequence_packing import pack_documents
 from playtally.llm.text_classifiers import (
     fit_quality_model,
     fit_toxicity_model,
@@ -42,3 +43,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
     return document_verdicts(read_table(spark, tables_dir, "documents")).drop("row_key")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 4096 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"))
