@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.components import connected_components
@@ -208,11 +208,12 @@ def _member_tokens(docs: DataFrame, members: DataFrame, width: int) -> DataFrame
 
 
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, n_shingles, component_id, set_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, group_id, row_key`` for every row of ``docs``.
 
     Two texts link when the Jaccard similarity of their sets of ``width``-word shingles
     (A-Z lower-cased) is at least ``percent`` / 100. ``component_id`` is the smallest id
-    reachable by links, the row's own included; equal texts share one ``set_id``.
+    reachable by links, the row's own included. Linked rows, and only these, also share a
+    ``group_id``; ``row_key`` is the hash of the row's id and text.
 
     Texts without words (null, empty, only white space) have no shingles, link with nothing
     and get their own id. Rows that repeat an id stay separate rows. A null id stays null
@@ -223,7 +224,7 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         "row_key", F.xxhash64("doc_id", "text")
     )
     heads = materialize(shingle_heads(docs.select("doc_id", "row_key", "text"), width, percent), "shingle-heads")
-    rows = heads.select("doc_id", "n_shingles", "set_id")
+    rows = heads.select("doc_id", "row_key", "n_shingles", "set_id")
     sets = materialize(
         heads.where("set_id is not null")
         .groupBy("set_id", "n_shingles")
@@ -241,9 +242,22 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
 
 def label_rows(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Give each row the smallest ``doc_id`` of its component of sets."""
-    root: Column = F.coalesce("component", "set_id")
-    rooted = rows.where("set_id is not null").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", root)
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(least, "root").select("doc_id", "n_shingles", "component_id", "set_id")
-    alone = rows.where("set_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "set_id")
-    return named.union(alone)
+    group = F.coalesce("component", "set_id", "row_key").alias("group_id")
+    grouped = rows.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select("doc_id", "n_shingles", "row_key", "set_id", group)
+    least = grouped.where("set_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", "component_id", "group_id", "row_key"]
+    alone = grouped.where("set_id is null").withColumn("component_id", F.col("doc_id"))
+    return grouped.where("set_id is not null").join(least, "group_id").select(*columns).union(alone.select(*columns))
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group of linked texts in ``docs(doc_id, text, ...)``, that of the smallest id.
+
+    All columns are kept. Texts without words are in no group, so they stay; a row repeated
+    exactly stays once.
+    """
+    rows = near_duplicate_components(docs, width, percent)
+    first = rows.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    kept = first.select(F.col("first.row_key").alias("_row_key"))
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

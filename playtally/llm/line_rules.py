@@ -100,3 +100,10 @@ def document_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .withColumn("kept", ~F.col("base_failed") & ~depleted)
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "row_key")
     )
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs(doc_id, text, source, ...)`` that the rules keep, with all their columns."""
+    rejected = document_verdicts(docs).where("NOT kept").select(F.col("row_key").alias("_row_key")).distinct()
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "source", "text"))
+    return keyed.join(broadcast_if_small(rejected), "_row_key", "left_anti").drop("_row_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playtally.llm.jaccard_join import near_duplicate_components
 from playtally.llm.line_rules import document_verdicts
 from playtally.llm.sequence_packing import pack_documents
+from playtally.llm.source_mixing import length_domain, mix_documents
 from playtally.llm.text_classifiers import (
     fit_quality_model,
     fit_toxicity_model,
@@ -17,11 +18,14 @@ from playtally.llm.text_classifiers import (
 )
 from playtally.sources.tables import read_table
 
+# Target shares of the training mix; sources weigh by their size.
+MIX_WEIGHTS = {"domain": {"brief": 1, "standard": 6, "long": 3}, "lang": {"en": 5, "de": 2, "fr": 2, "es": 2}}
+
 
 def near_identical_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of documents whose sets of three-word shingles overlap by nine tenths."""
     docs = read_table(spark, tables_dir, "documents")
-    return near_duplicate_components(docs, width=3, percent=90)
+    return near_duplicate_components(docs, width=3, percent=90).drop("row_key")
 
 
 def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
@@ -48,3 +52,9 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents chosen to the target mix, one row per document and epoch."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
+    return mix_documents(docs, MIX_WEIGHTS).select("doc_id", length_domain(F.col("text")).alias("domain"), "lang", "source", "epoch")
