@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.jaccard_join import near_duplicate_components
 from playtally.llm.line_rules import document_verdicts
+from playtally.llm.phrase_fingerprint import edited_fingerprints
 from playtally.llm.sequence_packing import pack_documents
 from playtally.llm.source_mixing import length_domain, mix_documents
 from playtally.llm.text_classifiers import (
@@ -58,3 +59,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents chosen to the target mix, one row per document and epoch."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "source", "text")
     return mix_documents(docs, MIX_WEIGHTS).select("doc_id", length_domain(F.col("text")).alias("domain"), "lang", "source", "epoch")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document, its edited text and their likeness."""
+    return edited_fingerprints(read_table(spark, tables_dir, "documents"))
