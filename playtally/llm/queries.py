@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.jaccard_join import near_duplicate_components
 from playtally.llm.line_rules import document_verdicts
+from playtally.llm.page_text import with_main_text
 from playtally.llm.phrase_fingerprint import edited_fingerprints
 from playtally.llm.sequence_packing import pack_documents
 from playtally.llm.source_mixing import length_domain, mix_documents
@@ -64,3 +65,8 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document, its edited text and their likeness."""
     return edited_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return with_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
