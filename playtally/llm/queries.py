@@ -18,6 +18,8 @@ from playtally.llm.text_classifiers import (
     with_quality_score,
     with_toxicity_score,
 )
+from playtally.llm.web_archives import assemble_captures, read_records, resolve_revisits, write_archives
+from playtally.session import work_dir
 from playtally.sources.tables import read_table
 
 # Target shares of the training mix; sources weigh by their size.
@@ -70,3 +72,11 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return with_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives and read their captures back."""
+    path = work_dir(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    captures = resolve_revisits(assemble_captures(read_records(spark, path)))
+    return captures.select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
