@@ -63,7 +63,7 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_repeat_words": F.expr("aggregate(transform(_repeats, (p, i) -> least(3L, coalesce(get(_repeats, i + 1) - p, 3L))), 0L, (a, x) -> a + x)"),
         "lines": F.expr("""
             transform(_lines, l -> named_struct(
-                'line', xxhash64(lower(regexp_replace(trim(l), '[\\\\s\\\\d]+', ' '))), 'chars', char_length(l)))"""),
+                'line', xxhash64(lower(regexp_replace(trim(l), '\\\\s+', ' '))), 'chars', char_length(l)))"""),
         "sketch": F.coalesce(F.array_min("_windows"), F.xxhash64("_text")),
     }
     return counted.withColumns(added).drop("_text", "_body", "_words", "_windows", "_bits", "_placed", "_repeats", "_lines")
