@@ -31,7 +31,8 @@ def _source(spark, args):
         return event_files.stream_event_files(spark, args.drop_folder, args.max_files_per_trigger)
     if args.archive:
         return topic.stream_archive(spark, args.archive, max_files_per_trigger=args.max_files_per_trigger)
-    return topic.stream_kafka(spark, args.bootstrap_servers, args.topic, extra_options=wcs.kafka_batch_options())
+    limits = wcs.kafka_batch_options(args.batch_messages) if args.batch_messages else None
+    return topic.stream_kafka(spark, args.bootstrap_servers, args.topic, extra_options=limits)
 
 
 def produce(spark, args) -> None:
@@ -89,7 +90,8 @@ def _parser() -> argparse.ArgumentParser:
     def stream_options(p, output_default="./output"):
         p.add_argument("--output-path", default=output_default)
         p.add_argument("--checkpoint-location", default="./checkpoint")
-        p.add_argument("--max-files-per-trigger", type=int, default=1)
+        p.add_argument("--max-files-per-trigger", type=int, help="files per batch (default: all there are)")
+        p.add_argument("--batch-messages", type=int, help="Kafka messages per batch (default: all there are)")
 
     p = commands.add_parser("produce", help="publish synthetic plays")
     topic_options(p)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from playtally.schema import WINDOW_BOUND_FORMAT
 
 # Accepted event-time text: date, optional time with up to 6 fraction digits and offset.
-ISO_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+ISO_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

@@ -282,22 +282,14 @@ def with_size_or_time_batch(
         .applyInPandas(summarize, _SUMMARY_SCHEMA)
         .withColumn("_block", F.floor(F.col("_chunk") / F.lit(chunks_per_block)).cast("bigint"))
     )
-    if last_chunk < chunks_per_block:
-        # One block: at most batch_size rows for each of at most chunks_per_block chunks.
-        entries = spark.createDataFrame(_link_on_driver(summaries.collect(), "_chunk", last_chunk + 1), _RESOLVED_SCHEMA)
-    else:
-        summaries = summaries.checkpoint(eager=True)
-        compose_block, resolve_block = _link_functions()
-        block_maps = summaries.groupBy("_block").applyInPandas(compose_block, _BLOCK_SCHEMA).collect()
-        # At most batch_size rows per block of chunks reach the driver.
-        linked = _link_on_driver(block_maps, "_block", last_chunk // chunks_per_block + 1)
-        block_entries = spark.createDataFrame(linked, "_block long, _block_entry long, _block_before long")
-        # One row per block of chunks, known here, so the broadcast is bounded.
-        entries = (
-            summaries.join(F.broadcast(block_entries), "_block")
-            .groupBy("_block")
-            .applyInPandas(resolve_block, _RESOLVED_SCHEMA)
-        )
+    summaries = summaries.checkpoint(eager=True)
+    compose_block, resolve_block = _link_functions()
+    block_maps = summaries.groupBy("_block").applyInPandas(compose_block, _BLOCK_SCHEMA).collect()
+    # At most batch_size rows per block of chunks reach the driver.
+    linked = _link_on_driver(block_maps, "_block", last_chunk // chunks_per_block + 1)
+    block_entries = spark.createDataFrame(linked, "_block long, _block_entry long, _block_before long")
+    # One row per block of chunks, known here, so the broadcast is bounded.
+    entries = summaries.join(F.broadcast(block_entries), "_block").groupBy("_block").applyInPandas(resolve_block, _RESOLVED_SCHEMA)
 
     out_schema = T.StructType(
         [*positioned.schema.fields, T.StructField("batch_no", T.LongType()), T.StructField("batch_size", T.IntegerType())]

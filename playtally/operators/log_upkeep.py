@@ -52,9 +52,3 @@ def compact(log: DataFrame) -> DataFrame:
 def empty_genre_as_null(counts: DataFrame) -> DataFrame:
     """The empty genre becomes NULL, as it does after a CSV round trip."""
     return counts.withColumn("genre", F.when(F.col("genre") != "", F.col("genre")))
-
-
-def add_counts(compacted: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Upsert: old plus new count per window and genre; windows in either side appear."""
-    both = compacted.select(*COUNTS_COLUMNS).unionByName(new_counts.select(*COUNTS_COLUMNS))
-    return both.groupBy(*KEY_COLUMNS).agg(F.sum("count").cast("bigint").alias("count")).select(*COUNTS_COLUMNS)

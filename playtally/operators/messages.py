@@ -9,27 +9,12 @@ from pyspark.sql import functions as F
 
 from playtally.functions.codec import payload_checks, usable_from_checks
 from playtally.functions.event_time import parse_event_time
+from playtally.operators.joins import broadcast_if_small
 from playtally.schema import EVENT_FIELDS
 
 MESSAGE_KEYS = ("kafka_partition", "msg_offset")
 
 
-# A scan is spread when it yields at most this share of the cluster's cores in splits.
-SPREAD_BELOW_SHARE = 4
-
-
-def spread_small_scan(df: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
-    """Spread rows over all cores when the input arrives in far fewer splits than the
-    cluster has cores (at most a quarter: a table of one file and one row group, or a
-    small micro-batch), so CPU-heavy decoding is not left to a few tasks. Inputs that
-    already keep most cores busy are not shuffled. Rows are hashed on their unique
-    ``keys``, so the spread is even and the same on a retry."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * SPREAD_BELOW_SHARE > target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """``keep`` columns, the four event fields and ``corrupt`` for every message.
 
@@ -37,9 +22,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = MESSAGE_KEYS) ->
     push later filters below it nor merge it into later projections, so every payload is
     parsed exactly once while the rest of the plan stays in generated code.
     """
-    keys = [k for k in MESSAGE_KEYS if k in messages.columns]
-    source = spread_small_scan(messages, keys) if keys else messages
-    checked = source.select(*keep, F.inline(F.array(payload_checks(F.col("value")))))
+    checked = messages.select(*keep, F.inline(F.array(payload_checks(F.col("value")))))
     usable = usable_from_checks(F.col("_arr"), F.col("_member"), F.col("_utf8"), F.col("_lead"))
     flagged = checked.select(*keep, "_arr", usable.alias("_usable"))
     return flagged.select(
@@ -70,14 +53,14 @@ def repeated_payloads(messages: DataFrame) -> DataFrame:
     retries): ``kafka_partition, msg_offset`` of the repeat and ``first_partition,
     first_offset`` of the payload's first arrival (broker time, then partition, offset).
 
-    The first arrival per payload is a ``min`` aggregate on (64-bit hash, payload bytes),
-    reduced map-side, so a payload repeated very often is never gathered in one task; the
-    join back on the same key leaves skewed keys to adaptive skew-join handling.
+    Messages are first counted per 64-bit payload hash; only those whose hash repeats are
+    compared byte by byte. Both steps reduce map-side, so a payload repeated very often is
+    never gathered in one task.
     """
     arrival = F.struct(F.col("broker_ts"), F.col("kafka_partition"), F.col("msg_offset"))
-    keyed = messages.where(F.col("value").isNotNull()).select(
-        "topic", F.xxhash64("value").alias("_h"), "value", arrival.alias("_arrival")
-    )
+    hashed = messages.where(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value"))
+    suspects = hashed.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    keyed = hashed.select("topic", "_h", "value", arrival.alias("_arrival")).join(broadcast_if_small(suspects), ["topic", "_h"], "left_semi")
     firsts = keyed.groupBy("topic", "_h", "value").agg(F.min("_arrival").alias("_first"), F.count(F.lit(1)).alias("_n"))
     repeated = firsts.where(F.col("_n") > 1).drop("_n")
     return (

@@ -7,6 +7,9 @@ commit. A partition without a commit starts at its earliest offset.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +25,26 @@ def restart_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def messages_from_restart(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Messages at or after their partition's restart position."""
-    positions = broadcast_if_small(restart_positions(commits))
-    joined = messages.join(positions, list(PARTITION_KEYS), "left")
-    return joined.where(F.col("restart_offset").isNull() | (F.col("msg_offset") >= F.col("restart_offset"))).drop(
-        "restart_offset"
-    )
+def collect_positions(commits: DataFrame) -> list[tuple[str, int, int]]:
+    """``(topic, partition, restart offset)`` of every committed partition, in order; a topic
+    has at most some thousands of partitions."""
+    known = restart_positions(commits).dropna()
+    return sorted((row["topic"], row["kafka_partition"], row["restart_offset"]) for row in known.collect())
+
+
+def messages_from_positions(messages: DataFrame, positions: list[tuple[str, int, int]]) -> DataFrame:
+    """Messages at or after their partition's position; partitions without one are kept whole.
+
+    The condition is made of plain comparisons, which Spark hands to the scan, so files and row
+    groups that are already processed are not read.
+    """
+    if not positions:
+        return messages
+    topic, partition, offset = F.col("topic"), F.col("kafka_partition"), F.col("msg_offset")
+    known = [(topic == t) & (partition == p) for t, p, _ in positions]
+    pending = [here & (offset >= start) for here, (_, _, start) in zip(known, positions, strict=True)]
+    elsewhere = topic.isNull() | partition.isNull() | ~reduce(or_, known)
+    return messages.where(reduce(or_, pending) | elsewhere)
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:

@@ -14,19 +14,19 @@ from playtally.sources import results_log, tables
 
 
 def _events(spark: SparkSession, tables_dir: str, keep=messages.MESSAGE_KEYS) -> DataFrame:
-    return messages.timed_events(messages.decode_messages(tables.play_messages(spark, tables_dir), keep))
+    return messages.timed_events(messages.decode_messages(tables.payload_messages(spark, tables_dir), keep))
 
 
 def decode_play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message's four event fields, and whether its payload is unusable."""
-    return messages.decode_messages(tables.play_messages(spark, tables_dir))
+    return messages.decode_messages(tables.payload_messages(spark, tables_dir))
 
 
 def corrupt_message_quarantine(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Write every message with an unusable payload, raw bytes unchanged, to a quarantine
     table and return that table."""
     target = quarantine_dir or work_dir(spark, "quarantine")
-    bad = messages.unusable_messages(tables.play_messages(spark, tables_dir))
+    bad = messages.unusable_messages(tables.payload_messages(spark, tables_dir))
     bad.select("kafka_partition", "msg_offset", "broker_ts", "value").write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -35,13 +35,13 @@ def unusable_message_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and undecodable messages per partition and broker hour (UTC), to watch the
     producers' health."""
     pin_utc(spark)
-    return messages.unusable_summary(tables.play_messages(spark, tables_dir))
+    return messages.unusable_summary(tables.payload_messages(spark, tables_dir))
 
 
 def untimed_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable messages that no window counts: their event time is missing or unparseable."""
     pin_utc(spark)
-    return messages.untimed_messages(tables.play_messages(spark, tables_dir))
+    return messages.untimed_messages(tables.payload_messages(spark, tables_dir))
 
 
 def repeated_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, lateness_seconds:
 def topic_batch_partial_counts(spark: SparkSession, tables_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Partial counts per partition, batch of ``batch_size`` offsets, window and genre."""
     pin_utc(spark)
-    numbered = offsets.with_offset_batch(tables.play_messages(spark, tables_dir), batch_size)
+    numbered = offsets.with_offset_batch(tables.payload_messages(spark, tables_dir), batch_size)
     events = messages.timed_events(messages.decode_messages(numbered, ("kafka_partition", "batch_no")))
     return window_genre_counts(events, keys=("kafka_partition", "batch_no"))
 
@@ -73,22 +73,22 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:
     """Window counts of the messages at or after each partition's last committed position,
-    appended to a CSV results log; returns the counts."""
+    appended to a CSV results log; returns the counts. A rerun from the same positions
+    replaces its own rows; all others stay."""
     pin_utc(spark)
-    pending = offsets.messages_from_restart(
-        tables.play_messages(spark, tables_dir), tables.committed_offsets(spark, tables_dir)
-    )
+    positions = offsets.collect_positions(tables.committed_offsets(spark, tables_dir))
+    pending = offsets.messages_from_positions(tables.payload_messages(spark, tables_dir), positions)
     counts = window_genre_counts(messages.timed_events(messages.decode_messages(pending))).checkpoint(eager=True)
-    results_log.write_batch(counts, log_dir or work_dir(spark, "results-log"), 0)
+    results_log.write_batch(counts, log_dir or work_dir(spark, "results-log"), results_log.run_batch_id(f"resume {positions}"))
     return counts
 
 
 def topic_genre_ranking(spark: SparkSession, tables_dir: str, log_dir: str | None = None, show: bool = True) -> DataFrame:
     """Topic to ranking: window counts written to a CSV results log, read back with the
-    header, summed per genre and ranked."""
+    header, summed per genre and ranked. A rerun replaces its own rows of the log."""
     pin_utc(spark)
     target = log_dir or work_dir(spark, "results-log")
-    results_log.write_batch(window_genre_counts(_events(spark, tables_dir)), target, 0)
+    results_log.write_batch(window_genre_counts(_events(spark, tables_dir)), target, results_log.run_batch_id("whole topic"))
     ranking = rank_genres(genre_totals(results_log.read_log(spark, target)))
     if show:
         results_log.show_ranking(ranking)
@@ -97,7 +97,7 @@ def topic_genre_ranking(spark: SparkSession, tables_dir: str, log_dir: str | Non
 
 def _arrival_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = messages.decode_messages(
-        tables.play_messages(spark, tables_dir), ("broker_ts", "kafka_partition", "msg_offset")
+        tables.payload_messages(spark, tables_dir), ("broker_ts", "kafka_partition", "msg_offset")
     )
     return batching.arrival_order(decoded.drop("user_id", "track_id"))
 
@@ -141,12 +141,12 @@ def messages_before_first_unusable(spark: SparkSession, tables_dir: str) -> Data
     """What a fail-fast decoder processes before it stops: the decoded messages that
     arrive before the first unusable payload (all of them when none is unusable).
 
-    ``playtally.functions.codec.decode_payload`` with ``failfast_events`` below raises at
-    the first unusable payload instead; this job reports how far such a run gets.
+    A first pass finds that payload. The second reads only messages up to its broker time
+    and decodes them with ``failfast_events``, which would stop the job at an unusable one.
     """
-    decoded = messages.decode_messages(
-        tables.play_messages(spark, tables_dir), ("broker_ts", "kafka_partition", "msg_offset")
-    )
+    source = tables.payload_messages(spark, tables_dir)
+    columns = ("broker_ts", "kafka_partition", "msg_offset")
+    decoded = messages.decode_messages(source, columns)
     arrival = F.struct(F.unix_micros("broker_ts").alias("t"), "kafka_partition", "msg_offset")
     first_bad = decoded.where(F.col("corrupt")).agg(F.min(arrival).alias("k")).first()["k"]
     if first_bad is None:
@@ -156,7 +156,10 @@ def messages_before_first_unusable(spark: SparkSession, tables_dir: str) -> Data
         F.lit(first_bad["kafka_partition"]).cast("int").alias("kafka_partition"),
         F.lit(first_bad["msg_offset"]).cast("bigint").alias("msg_offset"),
     )
-    return decoded.where(arrival < stop).drop("broker_ts", "corrupt")
+    # The plain comparison reaches the scan; the exact one follows it.
+    before = source.where(F.col("broker_ts").isNull() | (F.col("broker_ts") <= F.timestamp_micros(F.lit(first_bad["t"]))))
+    decoded = failfast_events(messages.decode_messages(before.where(arrival < stop), columns))
+    return decoded.where(~F.col("corrupt")).drop("broker_ts", "corrupt")
 
 
 def failfast_events(decoded: DataFrame) -> DataFrame:

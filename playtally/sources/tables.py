@@ -15,6 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# A scan is spread when it has at most one split for this many cores.
+SPREAD_BELOW_SHARE = 4
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a bare scan over all cores when it has far fewer splits than these (a
+    table of one file and one row group, or a small micro-batch), so CPU-heavy decoding is not
+    left to a few tasks. Counting the splits of a scan starts no job."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() * SPREAD_BELOW_SHARE > cores else scan.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Table ``name`` of the tables folder (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -24,6 +36,11 @@ def play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "play_messages")
 
 
+def payload_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``play_messages`` for jobs that decode payloads: a scan of few splits is spread."""
+    return spread_scan(play_messages(spark, tables_dir))
+
+
 def plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plays")
 

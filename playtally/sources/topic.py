@@ -14,9 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally import fs
 from playtally.functions.codec import encode_event
+from playtally.operators.joins import broadcast_if_small
+from playtally.operators.ordering import with_position
 from playtally.schema import TOPIC_MESSAGE_SCHEMA
 
+# Partitions of a topic that is published to an archive folder.
+ARCHIVE_PARTITIONS = 4
 KAFKA_PRODUCER_OPTIONS = {"kafka.retries": "3", "kafka.request.timeout.ms": "5000"}
 
 
@@ -29,14 +34,18 @@ def stream_archive(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
+    max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
-    """Archived messages as a stream; files are taken in modification-time order."""
+    """Archived messages as a stream; files are taken in modification-time order.
+
+    Without a limit, one batch takes all files there are; ``max_bytes_per_trigger`` (such as
+    ``"100g"``) cuts a large backfill into several batches.
+    """
     reader = spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -114,14 +123,33 @@ def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, checkpoint
     )
 
 
-def publish_archive(messages: DataFrame, folder: str) -> None:
-    """Append ``topic, key, value`` rows to an archive folder, one sub-folder per topic."""
-    messages.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(folder)
-
+def publish_archive(messages: DataFrame, folder: str, partitions: int = ARCHIVE_PARTITIONS) -> None:
+    """Append ``topic, key, value`` rows to an archive folder, one sub-folder per topic.
 
-PUBLISHED_SCHEMA = "key binary, value binary, topic string"
+    Each message gets a partition, the next dense offset there and the time of publishing, as
+    a broker would give it, so consumers of the archive can order, resume and measure lag. One
+    publisher at a time is assumed.
+    """
+    spark, keys = messages.sparkSession, ["topic", "kafka_partition"]
+    arrival = F.monotonically_increasing_id()
+    dealt = messages.withColumn("_arrival", arrival).withColumn("kafka_partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    placed = with_position(dealt, [F.col("topic"), F.col("kafka_partition"), F.col("_arrival")], "_position")
+    firsts = placed.groupBy(*keys).agg(F.min("_position").alias("_first"))
+    if fs.has_data_files(spark, folder):
+        ends = read_archive(spark, folder).groupBy(*keys).agg((F.max("msg_offset") + 1).alias("_next"))
+        firsts = firsts.join(ends, keys, "left")
+    else:
+        firsts = firsts.withColumn("_next", F.lit(0))
+    offset = F.col("_position") - F.col("_first") + F.coalesce("_next", F.lit(0))
+    (
+        placed.join(broadcast_if_small(firsts), keys)
+        .select("kafka_partition", offset.cast("bigint").alias("msg_offset"), "topic", F.current_timestamp().alias("broker_ts"), F.col("key").alias("msg_key"), "value")
+        .write.mode("append")
+        .partitionBy("topic")
+        .parquet(folder)
+    )
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """Messages appended by ``publish_archive``: ``topic, key, value``."""
-    return spark.read.schema(PUBLISHED_SCHEMA).parquet(folder).select("topic", "key", "value")
+    return read_archive(spark, folder).select("topic", F.col("msg_key").alias("key"), "value")

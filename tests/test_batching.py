@@ -39,34 +39,25 @@ def _messages(spark, n, seed):
     return spark.createDataFrame(rows, "kafka_partition int, msg_offset bigint, broker_ts timestamp")
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 100_000])
-def test_with_position_is_dense_and_ordered(spark, monkeypatch, single_task_rows):
-    from playtally.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", single_task_rows)
+def test_with_position_is_dense_and_ordered(spark):
     df = _messages(spark, 777, 1).repartition(7)
     rows = with_position(df, [F.col("broker_ts"), F.col("kafka_partition"), F.col("msg_offset")]).collect()
     expected = sorted(rows, key=lambda r: (r.broker_ts, r.kafka_partition, r.msg_offset))
     assert [r.position for r in expected] == list(range(len(rows)))
 
 
-def test_rank_rows_small_and_distributed_agree(spark, monkeypatch):
+def test_rank_rows_breaks_ties_by_genre(spark):
     from playtally.operators import ordering
 
     df = spark.createDataFrame([(g, n) for g, n in [("a", 3), ("b", 3), (None, 3), ("c", 9), ("", 1)]], "genre string, total_plays long")
     order = ordering.genre_order()
-    small = {r["rank"]: r.genre for r in rank_rows(df, order).collect()}
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    large = {r["rank"]: r.genre for r in rank_rows(df, order).collect()}
+    ranks = {r["rank"]: r.genre for r in rank_rows(df, order).collect()}
     # Highest total first; ties by genre text in code-point order, NULL last.
-    assert small == large == {1: "c", 2: "a", 3: "b", 4: None, 5: ""}
+    assert ranks == {1: "c", 2: "a", 3: "b", 4: None, 5: ""}
 
 
 @pytest.mark.parametrize("chunk_rows,chunks_per_block", [(10, 1), (10, 3), (13, 1000), (57, 2), (1000, 1000)])
-def test_size_or_time_batches_match_the_rule(spark, monkeypatch, chunk_rows, chunks_per_block):
-    from playtally.operators import ordering
-
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 100 if chunk_rows == 13 else 100_000)
+def test_size_or_time_batches_match_the_rule(spark, chunk_rows, chunks_per_block):
     df = _messages(spark, 400, 7)
     positioned = batching.arrival_order(df)
     got = batching.with_size_or_time_batch(positioned, chunk_rows=chunk_rows, chunks_per_block=chunks_per_block).collect()

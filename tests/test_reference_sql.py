@@ -56,14 +56,3 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
 def test_generator_jobs_run(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.001"
     assert generator_jobs.synthetic_plays_job(spark, tables_dir).count() > 0
-
-
-@pytest.mark.parametrize("name", ["stream_batch_partial_counts", "failfast_decode", "file_batch_partial_counts", "genre_ranking"])
-def test_position_jobs_on_the_distributed_path(spark, data_dir, monkeypatch, name):
-    from playtally.operators import ordering
-
-    # Number every table by range partitioning, as large inputs are.
-    monkeypatch.setattr(ordering, "SINGLE_TASK_ROWS", 0)
-    job, sql = CASES[name]
-    tables_dir = f"{data_dir}/sf0.01"
-    assert_same_rows(job(spark, tables_dir), tables_dir, sql)

@@ -36,7 +36,7 @@ def test_restart_positions_and_lag(spark):
     )
     lag = {r.kafka_partition: (r.restart_offset, r.end_offset, r.pending) for r in offsets.consumer_lag(msgs, commits).collect()}
     assert lag == {0: (104, 120, 16), 1: (12, 15, 3), 2: (0, 3, 3)}
-    resumed = offsets.messages_from_restart(msgs, commits)
+    resumed = offsets.messages_from_positions(msgs, offsets.collect_positions(commits))
     assert resumed.count() == 16 + 3 + 3
 
 
