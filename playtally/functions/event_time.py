@@ -21,6 +21,8 @@ from playtally.schema import WINDOW_BOUND_FORMAT
 # Accepted event-time text: date, optional time with up to 6 fraction digits and offset.
 ISO_EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?\z"
 
+WINDOW_BOUND_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
 
 def parse_event_time(text: Column | str) -> Column:
     """The UTC instant of an event-time text, or NULL when it is missing or unparseable."""
@@ -28,6 +30,12 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(c.rlike(ISO_EVENT_TIME_PATTERN), c.try_cast("timestamp"))
 
 
+def parse_window_bound(text: Column | str) -> Column:
+    """The instant of a ``yyyy-MM-dd HH:mm:ss`` window bound, or NULL for any other text."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(WINDOW_BOUND_PATTERN), c.try_cast("timestamp"))
+
+
 def format_utc(ts: Column | str, pattern: str = WINDOW_BOUND_FORMAT) -> Column:
     """Render a timestamp with a datetime pattern (UTC session)."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.codec import encode_event
+from playtally.operators.messages import MESSAGE_KEYS
 from playtally.operators.synthetic import synthetic_plays
 from playtally.operators.window_counts import window_genre_counts
 from playtally.schema import EVENT_FIELDS
@@ -23,11 +23,13 @@ def synthetic_plays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def produce_play_events(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Generate each request's plays and publish them as unkeyed JSON messages to the
     request's topic (a topic archive folder; ``topic.publish_kafka`` for a broker).
-    Returns ``request_id, seq, topic, value`` of the published messages."""
+    Returns ``request_id, seq, topic, value`` of the published messages, as stored."""
     pin_utc(spark)
-    plays = synthetic_plays(tables.gen_requests(spark, tables_dir)).checkpoint(eager=True)
-    topic.publish_archive(topic.event_messages(plays), archive_dir or work_dir(spark, "topic-archive"))
-    return plays.select("request_id", "seq", "topic", encode_event().alias("value"))
+    plays = synthetic_plays(tables.gen_requests(spark, tables_dir))
+    folder = archive_dir or work_dir(spark, "topic-archive")
+    receipts = topic.publish_archive(topic.event_messages(plays, keep=("request_id", "seq")), folder)
+    stored = topic.read_archive(spark, folder).join(receipts, ["topic", *MESSAGE_KEYS])
+    return stored.select("request_id", "seq", "topic", F.decode("value", "UTF-8").alias("value"))
 
 
 def demo_produce_and_count(spark: SparkSession, tables_dir: str, log_dir: str | None = None) -> DataFrame:

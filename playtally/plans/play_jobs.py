@@ -99,3 +99,20 @@ def publish_play_events(spark: SparkSession, tables_dir: str, target_topic: str
     folder = work_dir(spark, "published")
     topic.publish_archive(topic.event_messages(tables.plays(spark, tables_dir), target_topic), folder)
     return messages.decode_messages(topic.read_published(spark, folder), ()).select(*EVENT_FIELDS)
+
+
+def append_plays_to_topic(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Publish every play to the existing topic ``play_messages`` and read the new messages back.
+
+    New messages take the topic's partitions, offsets and broker times up where they end. They
+    are stored beside the existing ones, which stay unchanged. Returns where and when the topic
+    stored each play, by ``seq``, with the four fields decoded from the stored message.
+    """
+    pin_utc(spark)
+    folder = archive_dir or work_dir(spark, "published")
+    held = tables.play_messages(spark, tables_dir)
+    partitions = sorted(r[0] for r in held.select("kafka_partition").distinct().collect())
+    new = topic.event_messages(tables.plays(spark, tables_dir), DEFAULT_TOPIC, keep=("seq",))
+    receipts = topic.publish_archive(new, folder, partitions or range(topic.ARCHIVE_PARTITIONS), held)
+    stored = messages.decode_messages(topic.read_archive(spark, folder), (*messages.MESSAGE_KEYS, "broker_ts"))
+    return receipts.join(stored, list(messages.MESSAGE_KEYS)).select("seq", *messages.MESSAGE_KEYS, "broker_ts", *EVENT_FIELDS)

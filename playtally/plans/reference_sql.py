@@ -211,3 +211,39 @@ UNUSABLE_MESSAGE_SUMMARY_SQL = f"""WITH {_DECODED}
 SELECT kafka_partition, strftime(make_timestamp(epoch_us(broker_ts) - ((epoch_us(broker_ts) % {_HOUR}) + {_HOUR}) % {_HOUR}), '%Y-%m-%d %H:%M:%S') AS hour_start,
        count(*)::BIGINT AS messages, count(*) FILTER (WHERE NOT usable)::BIGINT AS unusable
 FROM decoded GROUP BY 1, 2"""
+
+LAND_TOPIC_EVENTS_SQL = f"""WITH {_DECODED}
+SELECT kafka_partition, msg_offset, user_id, track_id, genre, make_timestamp(us) AS event_time,
+       make_timestamp(us)::DATE AS event_date FROM events"""
+
+# --- topic and dropped files together ---------------------------------------------------------
+
+_HEARD = f"""{_DECODED}, {_TIMED_PLAYS},
+heard AS (SELECT user_id, track_id, genre, us FROM events WHERE us IS NOT NULL
+          UNION ALL SELECT user_id, track_id, genre, us FROM timed WHERE us IS NOT NULL)"""
+
+LISTENING_SESSIONS_SQL = f"""WITH {_HEARD},
+times AS (SELECT user_id, us, count(*) AS n FROM heard WHERE user_id <> '' GROUP BY user_id, us),
+gaps AS (SELECT *, us - lag(us) OVER (PARTITION BY user_id ORDER BY us) AS pause FROM times),
+numbered AS (SELECT *, sum(CASE WHEN pause < 1800000000 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY us) AS session FROM gaps)
+SELECT user_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us)) AS session_end, sum(n)::BIGINT AS total_plays
+FROM numbered GROUP BY user_id, session"""
+
+TOP_TRACKS_BY_GENRE_SQL = f"""WITH {_HEARD},
+ranked AS (SELECT genre, track_id, count(*)::BIGINT AS total_plays,
+                  row_number() OVER (PARTITION BY genre ORDER BY count(*) DESC, track_id)::INTEGER AS rank
+           FROM heard WHERE track_id <> '' GROUP BY genre, track_id)
+SELECT genre, rank, track_id, total_plays FROM ranked WHERE rank <= 20"""
+
+DAILY_GENRE_AUDIENCE_SQL = f"""WITH {_HEARD}
+SELECT make_timestamp(us)::DATE AS day, genre, count(DISTINCT NULLIF(user_id, ''))::BIGINT AS listeners, count(*)::BIGINT AS total_plays
+FROM heard GROUP BY 1, 2"""
+
+DAILY_GENRE_TREND_SQL = r"""WITH
+days AS (SELECT CASE WHEN regexp_full_match(window_start, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                     THEN try_cast(window_start AS TIMESTAMP)::DATE END AS day, genre, "count" FROM count_log),
+totals AS (SELECT day, genre, sum("count")::BIGINT AS total_plays FROM days
+           WHERE day IS NOT NULL AND "count" IS NOT NULL GROUP BY day, genre),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY total_plays DESC, genre ASC NULLS LAST)::INTEGER AS rank FROM totals)
+SELECT t.day, t.genre, t.total_plays, t.rank, p.total_plays AS previous_plays, p.rank AS previous_rank
+FROM ranked t LEFT JOIN ranked p ON p.day = t.day - 1 AND p.genre IS NOT DISTINCT FROM t.genre"""

@@ -11,12 +11,14 @@ retries and a five-second request timeout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import fs
 from playtally.functions.codec import encode_event
-from playtally.operators.joins import broadcast_if_small
 from playtally.operators.ordering import with_position
 from playtally.schema import TOPIC_MESSAGE_SCHEMA
 
@@ -87,17 +89,18 @@ def from_kafka_columns(raw: DataFrame) -> DataFrame:
     )
 
 
-def event_messages(events: DataFrame, topic: str | None = None) -> DataFrame:
+def event_messages(events: DataFrame, topic: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Unkeyed messages whose value is the UTF-8 JSON of each event row.
 
     ``events`` holds the four event columns; when ``topic`` is None it must also hold a
-    ``topic`` column naming each message's topic.
+    ``topic`` column naming each message's topic. ``keep`` columns follow the message's own.
     """
     topic_col = F.lit(topic) if topic is not None else F.col("topic")
     return events.select(
         topic_col.alias("topic"),
         F.lit(None).cast("binary").alias("key"),
         F.encode(encode_event(), "UTF-8").alias("value"),
+        *keep,
     )
 
 
@@ -123,31 +126,42 @@ def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, checkpoint
     )
 
 
-def publish_archive(messages: DataFrame, folder: str, partitions: int = ARCHIVE_PARTITIONS) -> None:
+def publish_archive(
+    messages: DataFrame, folder: str, partitions: Sequence[int] = range(ARCHIVE_PARTITIONS), held: DataFrame | None = None
+) -> DataFrame:
     """Append ``topic, key, value`` rows to an archive folder, one sub-folder per topic.
 
-    Each message gets a partition, the next dense offset there and the time of publishing, as
-    a broker would give it, so consumers of the archive can order, resume and measure lag. One
-    publisher at a time is assumed.
+    Each message goes to one of ``partitions`` and gets the next dense offset there and the time
+    of publishing, as a broker would give it, so consumers of the archive can order, resume and
+    measure lag. Positions and times continue those in the folder and in ``held``, messages of
+    the same topics that are stored elsewhere. One publisher at a time is assumed.
+
+    Returns a receipt per message: its ``topic``, ``kafka_partition`` and ``msg_offset``, with any
+    further columns that ``messages`` has.
     """
     spark, keys = messages.sparkSession, ["topic", "kafka_partition"]
-    arrival = F.monotonically_increasing_id()
-    dealt = messages.withColumn("_arrival", arrival).withColumn("kafka_partition", F.pmod(F.xxhash64("value"), F.lit(partitions)).cast("int"))
+    others = [c for c in messages.columns if c not in ("topic", "key", "value")]
+    place = F.pmod(F.xxhash64("value"), F.lit(len(partitions))).cast("int") + 1
+    dealt = messages.withColumn("_arrival", F.monotonically_increasing_id()).withColumn(
+        "kafka_partition", F.element_at(F.array(*[F.lit(int(p)) for p in partitions]), place)
+    )
     placed = with_position(dealt, [F.col("topic"), F.col("kafka_partition"), F.col("_arrival")], "_position")
-    firsts = placed.groupBy(*keys).agg(F.min("_position").alias("_first"))
+    stored = [df.select(*keys, "msg_offset", "broker_ts") for df in (held,) if df is not None]
     if fs.has_data_files(spark, folder):
-        ends = read_archive(spark, folder).groupBy(*keys).agg((F.max("msg_offset") + 1).alias("_next"))
-        firsts = firsts.join(ends, keys, "left")
-    else:
-        firsts = firsts.withColumn("_next", F.lit(0))
+        stored.append(read_archive(spark, folder).select(*keys, "msg_offset", "broker_ts"))
+    ends = reduce(DataFrame.union, stored, spark.createDataFrame([], "topic string, kafka_partition int, msg_offset bigint, broker_ts timestamp"))
+    ends = ends.groupBy(*keys).agg((F.max("msg_offset") + 1).alias("_next"), F.max("broker_ts").alias("_latest"))
+    # One row per topic partition, fixed before the folder changes.
+    firsts = placed.groupBy(*keys).agg(F.min("_position").alias("_first")).join(ends, keys, "left").checkpoint(eager=True)
     offset = F.col("_position") - F.col("_first") + F.coalesce("_next", F.lit(0))
+    located = placed.join(firsts, keys).withColumn("msg_offset", offset.cast("bigint"))
     (
-        placed.join(broadcast_if_small(firsts), keys)
-        .select("kafka_partition", offset.cast("bigint").alias("msg_offset"), "topic", F.current_timestamp().alias("broker_ts"), F.col("key").alias("msg_key"), "value")
+        located.select(*keys, "msg_offset", F.greatest(F.current_timestamp(), "_latest").alias("broker_ts"), F.col("key").alias("msg_key"), "value")
         .write.mode("append")
         .partitionBy("topic")
         .parquet(folder)
     )
+    return located.select(*keys, "msg_offset", *others)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from playtally import __main__ as cli
 from playtally.functions.event_time import parse_event_time
 from playtally.operators import offsets
-from playtally.plans import generator_jobs, log_jobs, stream_jobs, topic_jobs
+from playtally.plans import generator_jobs, log_jobs, play_jobs, stream_jobs, topic_jobs
 from playtally.schema import COUNTS_SCHEMA
 from playtally.sources import results_log, tables, topic
 
@@ -78,3 +79,33 @@ def test_published_messages_have_dense_offsets_and_lag(spark, data_dir, scratch)
     assert all(r[2] == r[3] == r[4] and r[5] == 0 for r in spans)
     none = spark.createDataFrame([], "commit_id long, topic string, kafka_partition int, next_offset long, committed_at timestamp, run_id string")
     assert offsets.consumer_lag(both, none).agg(F.sum("pending")).first()[0] == 2 * made.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_appended_plays_continue_the_topic(spark, data_dir, scratch, folder):
+    tables_dir = f"{data_dir}/{folder}"
+    added = play_jobs.append_plays_to_topic(spark, tables_dir, scratch)
+    fields = ["seq", "user_id", "track_id", "genre", "timestamp"]
+    assert _rows(added.select(*fields)) == _rows(tables.plays(spark, tables_dir).select(*fields))
+    old = tables.play_messages(spark, tables_dir).groupBy("kafka_partition").agg(F.max("msg_offset").alias("end"), F.max("broker_ts").alias("latest"))
+    new = added.groupBy("kafka_partition").agg(
+        F.count("*").alias("n"), F.countDistinct("msg_offset").alias("distinct"), F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"), F.min("broker_ts").alias("first")
+    )
+    joined = new.join(old, "kafka_partition", "left").collect()
+    assert all(r["low"] == r["end"] + 1 and r["n"] == r["distinct"] == r["high"] - r["end"] and r["first"] >= r["latest"] for r in joined)
+
+
+def test_landing_again_adds_only_new_messages(spark, data_dir, scratch):
+    source = tables.play_messages(spark, f"{data_dir}/sf0.001").persist()
+    parts = source.withColumn("late", F.col("msg_offset") % 2 == 1)
+    late, early = (parts.where(F.col("late") == flag).drop("late") for flag in (True, False))
+    early.write.parquet(f"{scratch}/play_messages.parquet")
+    first = stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed").count()
+    assert stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed").count() == first
+    late.write.mode("append").parquet(f"{scratch}/play_messages.parquet")
+    both = stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed")
+    aside = spark.read.parquet(f"{scratch}/landed/unusable")
+    keys = ["kafka_partition", "msg_offset"]
+    assert 0 < first < both.count() and aside.count() > 0
+    assert _rows(both.select(*keys).union(aside.select(*keys))) == _rows(source.select(*keys))
+    source.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from playtally.plans import generator_jobs, log_jobs, play_jobs, stream_jobs, topic_jobs
+from playtally.plans import generator_jobs, listening_jobs, log_jobs, play_jobs, stream_jobs, topic_jobs
 from playtally.plans import reference_sql as R
 from tests.helpers import assert_same_rows
 
@@ -39,6 +39,11 @@ CASES = {
     "topic_genre_ranking": (lambda s, d: topic_jobs.topic_genre_ranking(s, d, show=False), R.TOPIC_GENRE_RANKING_SQL),
     "stream_batch_partial_counts": (topic_jobs.stream_batch_partial_counts, R.STREAM_BATCH_PARTIAL_COUNTS_SQL),
     "failfast_decode": (topic_jobs.failfast_decode, R.FAILFAST_DECODE_SQL),
+    "land_topic_events": (stream_jobs.land_topic_events, R.LAND_TOPIC_EVENTS_SQL),
+    "listening_sessions": (listening_jobs.listening_sessions, R.LISTENING_SESSIONS_SQL),
+    "top_tracks_by_genre": (listening_jobs.top_tracks_by_genre, R.TOP_TRACKS_BY_GENRE_SQL),
+    "daily_genre_audience": (listening_jobs.daily_genre_audience, R.DAILY_GENRE_AUDIENCE_SQL),
+    "daily_genre_trend": (listening_jobs.daily_genre_trend, R.DAILY_GENRE_TREND_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
 
