@@ -27,16 +27,10 @@ def without_retries(log: DataFrame) -> DataFrame:
     return counted_rows(log.select(*LOG_COLUMNS)).distinct()
 
 
-def retried_batches(log: DataFrame) -> DataFrame:
-    """``batch_id`` of every batch with at least one row written more than once."""
-    return (
-        log.select(*LOG_COLUMNS)
-        .groupBy(*LOG_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("batch_id")
-        .distinct()
-    )
+def retried_batches(log: DataFrame, key: str = "batch_id") -> DataFrame:
+    """``key`` (``batch_id``, or the folder of a batch) wherever a row was written more than once."""
+    columns = dict.fromkeys([key, *LOG_COLUMNS])
+    return log.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key).distinct()
 
 
 def compact(log: DataFrame) -> DataFrame:

@@ -45,28 +45,18 @@ def genre_totals_without_retries(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def dedupe_log_in_place(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Rewrite, in place, each batch folder of a CSV log that holds repeated rows.
+    """Remove the rows that retried writes repeated from a log of many small batches.
 
-    Only affected batches are rewritten (dynamic partition overwrite); their distinct rows
-    are checkpointed first so the rewrite does not read the folder it replaces. Returns
-    the distinct counted rows of the whole log afterwards.
+    Only the folders that hold an affected batch are rewritten; their distinct rows are
+    checkpointed first, so the rewrite does not read what it replaces. Returns the distinct
+    counted rows of the whole log afterwards.
     """
-    log = _log_with_batch(results_log.read_log(spark, log_dir))
-    affected = log_upkeep.retried_batches(log)
-    fixed = log.join(affected, "batch_id", "left_semi").select(*log_upkeep.LOG_COLUMNS).distinct().checkpoint(eager=True)
+    log = results_log.read_batches(spark, log_dir)
+    affected = log_upkeep.retried_batches(log, "batches")
+    fixed = log.join(affected, "batches", "left_semi").select(*log_upkeep.LOG_COLUMNS).distinct().checkpoint(eager=True)
     if not fixed.isEmpty():
-        (
-            fixed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .options(**results_log.WRITE_OPTIONS)
-            .csv(log_dir)
-        )
-    return log_upkeep.without_retries(_log_with_batch(results_log.read_log(spark, log_dir)))
-
-
-def _log_with_batch(log: DataFrame) -> DataFrame:
-    return log.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        results_log.write_log(fixed, log_dir, replace=True)
+    return log_upkeep.without_retries(results_log.read_batches(spark, log_dir))
 
 
 def read_compacted(spark: SparkSession, compacted_dir: str) -> DataFrame:

@@ -48,13 +48,15 @@ def test_top_genres_keeps_k_rows_in_rank_order(spark):
     assert top_genres(totals, 20).count() == 4
 
 
-def test_dedupe_rewrites_only_batches_with_repeated_rows(spark, scratch):
-    rows = [(1, *W, "pop", 2), (2, *W, "pop", 1), (2, *W, "pop", 1), (2, *W, "rock", 1), (3, *W, "pop", 3), (3, *W, "pop", 4)]
+def test_dedupe_rewrites_only_folders_with_repeated_rows(spark, scratch):
+    far = 5 * results_log.BATCHES_PER_FOLDER
+    rows = [(1, *W, "pop", 2), (far, *W, "pop", 1), (far, *W, "pop", 1), (far, *W, "rock", 1), (far + 1, *W, "pop", 3), (far + 1, *W, "pop", 4)]
     results_log.write_log(spark.createDataFrame(rows, LOG), scratch)
-    untouched = {name: os.path.getmtime(f"{scratch}/batch_id=1/{name}") for name in os.listdir(f"{scratch}/batch_id=1")}
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("batch")) == ["batches=0", "batches=5"]
+    untouched = {name: os.path.getmtime(f"{scratch}/batches=0/{name}") for name in os.listdir(f"{scratch}/batches=0")}
     out = [tuple(r) for r in log_jobs.dedupe_log_in_place(spark, scratch).collect()]
     assert len(out) == len(set(out)) and set(out) == {tuple(r) for r in rows}
-    assert {name: os.path.getmtime(f"{scratch}/batch_id=1/{name}") for name in os.listdir(f"{scratch}/batch_id=1")} == untouched
+    assert {name: os.path.getmtime(f"{scratch}/batches=0/{name}") for name in os.listdir(f"{scratch}/batches=0")} == untouched
     totals = {r.genre: r.total_plays for r in genre_totals(results_log.read_log(spark, scratch)).collect()}
     assert totals == {"pop": 2 + 1 + 3 + 4, "rock": 1}
 
