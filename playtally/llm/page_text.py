@@ -2,6 +2,8 @@
 
 A page is read into blocks of text between block-level tags. A linear classifier gives each
 block a cost for either label, from the elements around it, its links, length and punctuation.
+It is trained on the pages themselves: many blocks stand in elements that declare what they are,
+such as an article or a navigation bar, and these teach it what text looks like anywhere else.
 Neighbouring blocks, and blocks under the same parent, pay for different labels. The minimum cut
 then separates the article from everything else.
 """
@@ -10,12 +12,16 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from operator import mul
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.llm.min_cut import min_cut_labels
 
@@ -40,10 +46,14 @@ _MAIN_NAMES = frozenset("article body content entry main post story text".split(
 # A name with one of these parts describes the layout around several sections.
 _LAYOUT_NAMES = frozenset("col columns container grid has inner layout no outer page row site with without wrap wrapper".split())
 
-# Weights of the block classifier; positive speaks for the article.
-WEIGHTS = {"bias": -0.5, "in_main": 3.5, "in_side": -7.0, "in_header": -3.0, "heading": 0.5, "links": -4.0, "length": 0.5, "sentence": 0.8}
+# Where training starts, and what it keeps to when few blocks are declared; positive speaks for the article.
+PRIOR_WEIGHTS = {"bias": -0.5, "in_main": 3.5, "in_side": -7.0, "in_header": -3.0, "heading": 0.5, "links": -4.0, "length": 0.5, "sentence": 0.8}
 NEXT_WEIGHT = 0.4
 SIBLING_WEIGHT = 0.4
+# The classifier is fitted on about this many pages.
+TRAINING_PAGES = 5_000
+# How many training blocks the declared ones count as, against one for the prior.
+_EVIDENCE = 2_000.0
 
 
 @dataclass
@@ -130,15 +140,56 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
-def _cost(block: Block, text: str) -> float:
-    """How much the classifier holds a block for article text."""
-    size = len(text)
-    score = WEIGHTS["bias"] + WEIGHTS["length"] * math.log10(1 + size) + WEIGHTS["links"] * min(1.0, block.linked / size)
-    score += WEIGHTS.get(f"in_{block.section}", 0.0)
-    return score + WEIGHTS["heading"] * block.heading + WEIGHTS["sentence"] * (text[-1] in ".!?…。\"”»")
+def _features(block: Block, text: str) -> list[float]:
+    """What the classifier sees of a block, in the order of its weights."""
+    section = [float(block.section == kind) for kind in ("main", "side", "header")]
+    return [1.0, *section, float(block.heading), min(1.0, block.linked / len(text)), math.log10(1 + len(text)), float(text[-1] in ".!?…。\"”»")]
 
 
-def main_text(html: str) -> str:
+def _declared_blocks(pages: DataFrame, html_col: str) -> np.ndarray:
+    """Features, rounded to a tenth, of the blocks in declared sections, and how often each occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: Counter[tuple[float, ...]] = Counter()
+            for html in batch.column(0):
+                for block in page_blocks(html.as_py() or ""):
+                    if block.section and (text := block.text()):
+                        found[tuple(round(f, 1) for f in _features(block, text))] += 1
+            yield pa.RecordBatch.from_arrays([pa.array([list(f) for f in found], pa.list_(pa.float64())), pa.array(found.values(), pa.int64())], ["features", "blocks"])
+
+    blocks = pages.select(html_col).mapInArrow(run, "features array<double>, blocks long")
+    rows = blocks.groupBy("features").agg(F.sum("blocks").alias("blocks")).collect()  # rounding leaves a few thousand kinds
+    return np.array([[*row["features"], row["blocks"]] for row in sorted(rows)]).reshape(-1, len(PRIOR_WEIGHTS) + 1)
+
+
+def fit_block_weights(pages: DataFrame, html_col: str = "html", sample: int = TRAINING_PAGES) -> list[float]:
+    """Train the block classifier on about ``sample`` of the ``pages`` by logistic regression.
+
+    A block in a declared section is an example twice, with its section shown and hidden, so the
+    other features learn to do without it. Both labels weigh the same. Without declared
+    sections of both kinds the weights stay at their prior.
+    """
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    count = pages.count()
+    blocks = _declared_blocks(pages.sample(min(1.0, sample / count), seed=1) if count else pages, html_col)
+    shown, blocks_of_kind, label = blocks[:, :-1], blocks[:, -1], blocks[:, 1]
+    if len(set(label)) < 2:
+        return prior.tolist()
+    hidden = shown.copy()
+    hidden[:, 1:4] = 0.0
+    totals = np.array([blocks_of_kind[label == kind].sum() for kind in (0.0, 1.0)])
+    weight = np.tile(_EVIDENCE / 4 * blocks_of_kind / totals[label.astype(int)], 2)
+    x, y, w = np.concatenate([shown, hidden]), np.tile(label, 2), prior.copy()
+    # The curvature never exceeds this bound, so every step improves the fit.
+    curvature = (x * (weight / 4)[:, None]).T @ x + np.eye(len(prior))
+    for _ in range(500):
+        missed = weight * (1 / (1 + np.exp(-(x @ w))) - y)
+        w -= np.linalg.solve(curvature, x.T @ missed + w - prior)
+    return w.tolist()
+
+
+def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values())) -> str:
     """The article of a page, its blocks joined by one space; empty if there is none."""
     blocks = [(block, text) for block in page_blocks(html) if (text := block.text())]
     edges, last = [], {}
@@ -148,21 +199,23 @@ def main_text(html: str) -> str:
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLING_WEIGHT))
         last[block.parent] = i
-    labels = min_cut_labels([_cost(*block) for block in blocks], edges)
-    return " ".join(text for (_, text), kept in zip(blocks, labels, strict=True) if kept)
+    costs = [sum(map(mul, weights, _features(*block))) for block in blocks]
+    return " ".join(text for (_, text), kept in zip(blocks, min_cut_labels(costs, edges), strict=True) if kept)
 
 
-def with_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def with_main_text(pages: DataFrame, html_col: str = "html", weights: Sequence[float] | None = None) -> DataFrame:
     """Replace ``html_col`` of every row of ``pages`` by the page's ``text`` and its ``n_chars``.
 
     Other columns are kept, but for those of these two names. Pages are read whole. A null or empty page, and one without an article, has an empty text.
+    The block classifier is trained on ``pages`` unless its ``weights`` are given.
     """
+    weights = fit_block_weights(pages, html_col) if weights is None else weights
     pages = pages.drop("text", "n_chars") if html_col not in ("text", "n_chars") else pages
     place = pages.columns.index(html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py() or "") for html in batch.column(place)]
+            texts = [main_text(html.as_py() or "", weights) for html in batch.column(place)]
             others = [c for i, c in enumerate(batch.columns) if i != place]
             names = [n for i, n in enumerate(batch.schema.names) if i != place]
             yield pa.RecordBatch.from_arrays([*others, pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], [*names, "text", "n_chars"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm import phrase_fingerprint
 from playtally.llm.min_cut import min_cut_labels
-from playtally.llm.page_text import main_text, with_main_text
+from playtally.llm.page_text import PRIOR_WEIGHTS, fit_block_weights, main_text, with_main_text
 from playtally.llm.phrase_fingerprint import edited_fingerprints, lz_phrases
 from playtally.llm.preference_format import format_preferences
 from playtally.llm.web_archives import assemble_captures, read_records, resolve_revisits, write_archives
@@ -35,6 +35,26 @@ def test_main_text_of_a_page(spark):
     assert with_main_text(pages.limit(0)).count() == 0
 
 
+def test_block_classifier_learns_from_declared_sections(spark):
+    rng = random.Random(4)
+
+    def words(count):
+        return " ".join(rng.choices(["lorem", "ipsum", "dolor", "sit", "amet"], k=count)).capitalize()
+
+    def page(article, menu, foot):
+        links = "".join(f"<li><a href=x>{words(1)}</a></li>" for _ in range(8))
+        body = "".join(f"<p>{words(rng.randint(15, 60))}.</p>" for _ in range(6))
+        return f"<{menu}><ul>{links}</ul></{menu}><{article}>{body}</{article}><{foot}>{words(4)}</{foot}>", body
+
+    declared = spark.createDataFrame([(page("article", "nav", "footer")[0],) for _ in range(40)] + [(None,)], "html string")
+    weights = fit_block_weights(declared)
+    assert fit_block_weights(declared) == weights != list(PRIOR_WEIGHTS.values())
+    for _ in range(20):
+        html, body = page("div", "div", "div")
+        assert main_text(html, weights) == body.replace("</p><p>", " ").removeprefix("<p>").removesuffix("</p>")
+    assert fit_block_weights(declared.limit(0)) == list(PRIOR_WEIGHTS.values())
+
+
 def test_min_cut_is_the_cheapest_labelling():
     rng = random.Random(6)
     for _ in range(60):
