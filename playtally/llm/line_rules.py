@@ -5,9 +5,11 @@ counts and, for each of its lines, a hash of the normalised line and its length.
 then counted per host by distinct document; a line above the limit is boilerplate, and a
 document that consists almost only of boilerplate is rejected.
 
-Copies and near copies of one text are one document when lines are counted. Their sketch, the
-smallest hash of their three-word windows, is usually the same, so a text is not rejected
-because it was copied often; removing copies is the work of near-duplicate joins.
+Documents are told apart by their sets of lines. Copies have equal sets and count once, so a
+text is not rejected because it was copied often; removing copies is the work of
+near-duplicate joins. Near copies count once too: a long line that differs from a repeated line
+in a few words stands for that line. Pages that add lines of their own to a shared notice stay
+different documents, however long the notice is.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ MAX_REPEATED_PERCENT = 50
 # A line is boilerplate on its host in more documents than both of these.
 MIN_LINE_DOCUMENTS = 10
 MAX_LINE_SHARE = 0.005
+# Lines of fewer words are never taken for an edited form of another line.
+MIN_EDITED_WORDS = 10
 # A document needs this part of its characters outside boilerplate lines.
 MIN_OWN_SHARE = 0.2
 
@@ -33,10 +37,12 @@ def _trimmed(text: Column) -> Column:
 
 
 def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``lines`` and ``sketch``.
+    """Add ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words``, ``lines`` and ``wording``.
 
     Words are runs outside space, tab and line-break characters. ``n_repeat_words`` counts the
     words inside three-word windows that occur at least twice. A null text has no words.
+    ``lines`` has each line's hash, its length and, for long lines, the three smallest hashes of
+    its three-word windows; ``wording`` is a hash of the set of lines.
     """
     # Window hashes are sorted together with their places: the place fills the low bits.
     counted = (
@@ -55,27 +61,52 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
                                        OR shiftright(p, _bits) = shiftright(get(_placed, i + 1), _bits)),
                 p -> p & (shiftleft(1L, _bits) - 1)))"""))
         .withColumn("_lines", F.filter(F.split("_text", "\n"), lambda line: _trimmed(line) != ""))
+        .withColumn("lines", F.expr(f"""
+            transform(transform(_lines, l -> named_struct('text', l, 'words', split(trim(l), '[\\\\x20\\\\x09-\\\\x0D]+'))), l -> named_struct(
+                'line', xxhash64(lower(regexp_replace(trim(l.text), '\\\\s+', ' '))),
+                'chars', char_length(l.text),
+                'minima', CASE WHEN size(l.words) >= {MIN_EDITED_WORDS} THEN slice(sort_array(transform(
+                    sequence(0, size(l.words) - 3), i -> xxhash64(get(l.words, i), get(l.words, i + 1), get(l.words, i + 2)))), 1, 3) END))"""))
     )
     added = {
         "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count("_text", F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr("aggregate(transform(_repeats, (p, i) -> least(3L, coalesce(get(_repeats, i + 1) - p, 3L))), 0L, (a, x) -> a + x)"),
-        "lines": F.expr("""
-            transform(_lines, l -> named_struct(
-                'line', xxhash64(lower(regexp_replace(trim(l), '\\\\s+', ' '))), 'chars', char_length(l)))"""),
-        "sketch": F.coalesce(F.array_min("_windows"), F.xxhash64("_text")),
+        "wording": F.xxhash64(F.sort_array(F.array_distinct("lines.line"))),
     }
     return counted.withColumns(added).drop("_text", "_body", "_words", "_windows", "_bits", "_placed", "_repeats", "_lines")
 
 
-def boilerplate_lines(lines: DataFrame) -> DataFrame:
-    """``host, line`` of the ``lines(host, line, sketch)`` that too many of a host's documents share."""
-    documents = lines.groupBy("host", "line", "sketch").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("documents"))
-    hosts = lines.groupBy("host", "sketch").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("host_documents"))
+def _shared_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, line`` of the ``lines(host, line, wording)`` in more documents than the host's limit."""
+    documents = lines.groupBy("host", "line", "wording").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("documents"))
     limit = F.greatest(F.lit(MIN_LINE_DOCUMENTS), MAX_LINE_SHARE * F.col("host_documents"))
     shared = documents.where(F.col("documents") > MIN_LINE_DOCUMENTS)
-    return shared.join(broadcast_if_small(hosts), "host").where(F.col("documents") > limit).select("host", "line")
+    return shared.join(hosts, "host").where(F.col("documents") > limit).select("host", "line")
+
+
+def boilerplate_lines(rows: DataFrame) -> DataFrame:
+    """``host, line`` that too many documents of a host share, from ``rows(row, host, lines, wording)``.
+
+    Lines are first counted with near copies as documents of their own. Only documents with a
+    line above the limit are looked at again, with edited lines replaced by what they repeat.
+    """
+    hosts = broadcast_if_small(rows.groupBy("host", "wording").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("host_documents")))
+    lines = rows.select("row", "host", "wording", F.explode("lines").alias("entry")).select("row", "host", "wording", "entry.line", "entry.minima")
+    shared = materialize(_shared_lines(lines, hosts), "shared-lines")
+    places = materialize(lines.join(broadcast_if_small(shared), ["host", "line"]), "shared-line-places")
+    originals = places.select("host", "line", F.explode("minima").alias("minimum")).groupBy("host", "minimum").agg(F.min("line").alias("original"))
+    # Copies have the same lines: one row of each wording is enough.
+    chosen = places.groupBy("host", "wording").agg(F.min("row").alias("row")).select("row")
+    restored = (
+        lines.join(broadcast_if_small(chosen), "row", "left_semi")
+        .select("row", "host", "line", F.explode_outer("minima").alias("minimum"))
+        .join(broadcast_if_small(originals), ["host", "minimum"], "left")
+        .groupBy("row", "line").agg(F.min("original").alias("original"))
+        .groupBy("row").agg(F.xxhash64(F.sort_array(F.collect_set(F.coalesce("original", "line")))).alias("wording"))
+    )
+    return _shared_lines(places.select("row", "host", "line").join(restored, "row"), hosts)
 
 
 def document_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
@@ -89,8 +120,8 @@ def document_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(host_col).alias("host"), F.col(text_col).alias("text"), F.xxhash64(id_col, host_col, text_col).alias("row_key"))
     rows = materialize(with_text_counts(rows).drop("text").withColumn("row", F.monotonically_increasing_id()), "text-counts")
-    lines = rows.select("row", "host", "sketch", F.explode("lines").alias("entry")).select("row", "host", "sketch", "entry.line", "entry.chars")
-    removed = lines.join(boilerplate_lines(lines), ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("removed"))
+    lines = rows.select("row", "host", F.explode("lines").alias("entry")).select("row", "host", "entry.line", "entry.chars")
+    removed = lines.join(boilerplate_lines(rows), ["host", "line"]).groupBy("row").agg(F.sum("chars").alias("removed"))
     all_chars = F.expr("aggregate(lines.chars, 0L, (a, x) -> a + x)")
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = all_chars - F.coalesce("removed", F.lit(0)) < MIN_OWN_SHARE * all_chars

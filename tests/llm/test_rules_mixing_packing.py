@@ -44,6 +44,25 @@ def test_counts_and_boilerplate(spark):
     assert document_verdicts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("notice_words,own_words,pages", [(60, 3, 100), (200, 10, 200)])
+def test_host_of_notice_pages_only(spark, notice_words, own_words, pages):
+    rng = random.Random(5)
+    notice = "\n".join(_words(rng, notice_words // 4) for _ in range(4))
+    rows = [(i, f"{notice}\n{_words(rng, own_words)}", "en", "a", "k", 1) for i in range(pages)]
+    assert keep_good_documents(spark.createDataFrame(rows, DOCS)).count() == 0
+
+
+def test_near_copies_count_once(spark):
+    rng = random.Random(6)
+    article = [_words(rng, 60).split(" ") for _ in range(5)]
+    rows = [(0, "\n".join(map(" ".join, article)), "en", "a", "k", 1)]
+    for i in range(1, 80):
+        edited = [list(line) for line in article]
+        edited[rng.randrange(5)][rng.randrange(60)] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, edited)), "en", "a", "k", 1))
+    assert keep_good_documents(spark.createDataFrame(rows, DOCS)).count() == 80
+
+
 def test_mix_follows_weights_and_budget(spark, monkeypatch):
     monkeypatch.setattr(source_mixing, "RANGE_DOCUMENTS", 20)
     rows = [(i, "w " * 10, "en" if i < 900 else "de", f"s{i % 3}", "k", 1) for i in range(1_200)]
