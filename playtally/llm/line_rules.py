@@ -23,9 +23,8 @@ from playtally.operators.joins import broadcast_if_small
 _BLANKS = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line is boilerplate on its host in more documents than both of these.
-MIN_LINE_DOCUMENTS = 10
-MAX_LINE_SHARE = 0.005
+# A line is boilerplate on its host in more documents than this, however large the host is.
+MAX_LINE_DOCUMENTS = 10
 # Lines of fewer words are never taken for an edited form of another line.
 MIN_EDITED_WORDS = 10
 # A document needs this part of its characters outside boilerplate lines.
@@ -78,12 +77,10 @@ def with_text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counted.withColumns(added).drop("_text", "_body", "_words", "_windows", "_bits", "_placed", "_repeats", "_lines")
 
 
-def _shared_lines(lines: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host, line`` of the ``lines(host, line, wording)`` in more documents than the host's limit."""
+def _shared_lines(lines: DataFrame) -> DataFrame:
+    """``host, line`` of the ``lines(host, line, wording)`` in more documents than the limit."""
     documents = lines.groupBy("host", "line", "wording").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("documents"))
-    limit = F.greatest(F.lit(MIN_LINE_DOCUMENTS), MAX_LINE_SHARE * F.col("host_documents"))
-    shared = documents.where(F.col("documents") > MIN_LINE_DOCUMENTS)
-    return shared.join(hosts, "host").where(F.col("documents") > limit).select("host", "line")
+    return documents.where(F.col("documents") > MAX_LINE_DOCUMENTS).select("host", "line")
 
 
 def boilerplate_lines(rows: DataFrame) -> DataFrame:
@@ -92,9 +89,8 @@ def boilerplate_lines(rows: DataFrame) -> DataFrame:
     Lines are first counted with near copies as documents of their own. Only documents with a
     line above the limit are looked at again, with edited lines replaced by what they repeat.
     """
-    hosts = broadcast_if_small(rows.groupBy("host", "wording").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("host_documents")))
     lines = rows.select("row", "host", "wording", F.explode("lines").alias("entry")).select("row", "host", "wording", "entry.line", "entry.minima")
-    shared = materialize(_shared_lines(lines, hosts), "shared-lines")
+    shared = materialize(_shared_lines(lines), "shared-lines")
     places = materialize(lines.join(broadcast_if_small(shared), ["host", "line"]), "shared-line-places")
     originals = places.select("host", "line", F.explode("minima").alias("minimum")).groupBy("host", "minimum").agg(F.min("line").alias("original"))
     # Copies have the same lines: one row of each wording is enough.
@@ -106,7 +102,7 @@ def boilerplate_lines(rows: DataFrame) -> DataFrame:
         .groupBy("row", "line").agg(F.min("original").alias("original"))
         .groupBy("row").agg(F.xxhash64(F.sort_array(F.collect_set(F.coalesce("original", "line")))).alias("wording"))
     )
-    return _shared_lines(places.select("row", "host", "line").join(restored, "row"), hosts)
+    return _shared_lines(places.select("row", "host", "line").join(restored, "row"))
 
 
 def document_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

@@ -52,6 +52,15 @@ def test_host_of_notice_pages_only(spark, notice_words, own_words, pages):
     assert keep_good_documents(spark.createDataFrame(rows, DOCS)).count() == 0
 
 
+def test_line_limit_does_not_depend_on_host_size(spark):
+    rng = random.Random(7)
+    notice = _words(rng, 60)
+    pages = [(i, f"{notice}\n{_words(rng, 3)}", "en", "a", "k", 1) for i in range(12)]
+    others = [(100 + i, _words(rng, 50), "en", "a", "k", 1) for i in range(3_000)]
+    for rows, kept in ((pages, 0), (pages + others, 3_000)):
+        assert keep_good_documents(spark.createDataFrame(rows, DOCS)).count() == kept
+
+
 def test_near_copies_count_once(spark):
     rng = random.Random(6)
     article = [_words(rng, 60).split(" ") for _ in range(5)]
