@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.llm.fill_in_middle import fill_in_middle, restore_text
 from playtally.llm.jaccard_join import near_duplicate_components
+from playtally.llm.language_id import fit_language_model, in_held_out_fifth, with_language
 from playtally.llm.line_rules import document_verdicts
 from playtally.llm.page_text import with_main_text
 from playtally.llm.phrase_fingerprint import edited_fingerprints
@@ -80,3 +82,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(read_table(spark, tables_dir, "pages"), path)
     captures = resolve_revisits(assemble_captures(read_records(spark, path)))
     return captures.select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    cut = fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = restore_text(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256"))]
+    return cut.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, from a model fitted on those outside the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_language_model(docs.where(~in_held_out_fifth()))
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", in_held_out_fifth().alias("held_out"), "lang_pred", "score")
