@@ -104,12 +104,14 @@ def publish_play_events(spark: SparkSession, tables_dir: str, target_topic: str
 def append_plays_to_topic(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Publish every play to the existing topic ``play_messages`` and read the new messages back.
 
-    New messages take the topic's partitions, offsets and broker times up where they end. They
-    are stored beside the existing ones, which stay unchanged. Returns where and when the topic
+    New messages take the topic's partitions, offsets and broker times up where they end; the
+    existing ones stay unchanged. ``archive_dir`` may be the folder of the ``play_messages`` table
+    itself, whose readers then see old and new messages. By default the new messages form a
+    ``play_messages`` table in a tables folder of their own. Returns where and when the topic
     stored each play, by ``seq``, with the four fields decoded from the stored message.
     """
     pin_utc(spark)
-    folder = archive_dir or work_dir(spark, "published")
+    folder = archive_dir or f"{work_dir(spark, 'published')}/play_messages.parquet"
     held = tables.play_messages(spark, tables_dir)
     partitions = sorted(r[0] for r in held.select("kafka_partition").distinct().collect())
     new = topic.event_messages(tables.plays(spark, tables_dir), DEFAULT_TOPIC, keep=("seq",))

@@ -36,18 +36,18 @@ def stream_archive(
     spark: SparkSession,
     folder: str,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Archived messages as a stream; files are taken in modification-time order.
 
-    Without a limit, one batch takes all files there are; ``max_bytes_per_trigger`` (such as
-    ``"100g"``) cuts a large backfill into several batches.
+    Without a limit, one batch takes all files there are; ``max_bytes_per_trigger`` cuts a
+    large backfill into several batches.
     """
     reader = spark.readStream.schema(TOPIC_MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
@@ -129,7 +129,7 @@ def publish_kafka_stream(messages: DataFrame, bootstrap_servers: str, checkpoint
 def publish_archive(
     messages: DataFrame, folder: str, partitions: Sequence[int] = range(ARCHIVE_PARTITIONS), held: DataFrame | None = None
 ) -> DataFrame:
-    """Append ``topic, key, value`` rows to an archive folder, one sub-folder per topic.
+    """Append ``topic, key, value`` rows to an archive folder, as further part files of one table.
 
     Each message goes to one of ``partitions`` and gets the next dense offset there and the time
     of publishing, as a broker would give it, so consumers of the archive can order, resume and
@@ -156,9 +156,10 @@ def publish_archive(
     offset = F.col("_position") - F.col("_first") + F.coalesce("_next", F.lit(0))
     located = placed.join(firsts, keys).withColumn("msg_offset", offset.cast("bigint"))
     (
-        located.select(*keys, "msg_offset", F.greatest(F.current_timestamp(), "_latest").alias("broker_ts"), F.col("key").alias("msg_key"), "value")
+        located.withColumn("broker_ts", F.greatest(F.current_timestamp(), "_latest"))
+        .withColumnRenamed("key", "msg_key")
+        .select(*TOPIC_MESSAGE_SCHEMA.names)
         .write.mode("append")
-        .partitionBy("topic")
         .parquet(folder)
     )
     return located.select(*keys, "msg_offset", *others)

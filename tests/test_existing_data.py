@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from playtally import __main__ as cli
 from playtally.functions.event_time import parse_event_time
-from playtally.operators import offsets
+from playtally.operators import messages, offsets
+from playtally.operators.window_counts import window_genre_counts
 from playtally.plans import generator_jobs, log_jobs, play_jobs, stream_jobs, topic_jobs
 from playtally.schema import COUNTS_SCHEMA
 from playtally.sources import results_log, tables, topic
+from playtally.streaming import event_landing
 
 
 def _rows(df):
@@ -104,8 +106,43 @@ def test_landing_again_adds_only_new_messages(spark, data_dir, scratch):
     assert stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed").count() == first
     late.write.mode("append").parquet(f"{scratch}/play_messages.parquet")
     both = stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed")
-    aside = spark.read.parquet(f"{scratch}/landed/unusable")
+    aside = event_landing.read_unusable(spark, f"{scratch}/landed")
     keys = ["kafka_partition", "msg_offset"]
     assert 0 < first < both.count() and aside.count() > 0
     assert _rows(both.select(*keys).union(aside.select(*keys))) == _rows(source.select(*keys))
+    assert _rows(aside) == _rows(messages.unusable_messages(source).select(aside.columns))
     source.unpersist()
+
+
+def test_files_of_a_landed_day_do_not_grow_with_tasks(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(event_landing, "FILES_PER_DAY", 2)
+    tables.play_messages(spark, f"{data_dir}/sf0.01").repartition(12).write.parquet(f"{scratch}/play_messages.parquet")
+    landed = stream_jobs.land_topic_events(spark, scratch, f"{scratch}/landed")
+    files = landed.select("event_date", F.input_file_name().alias("file")).groupBy("event_date").agg(F.count_distinct("file").alias("n"))
+    assert files.agg(F.max("n")).first()[0] <= 2
+
+
+def test_appending_to_the_topic_table_keeps_its_messages(spark, data_dir, scratch):
+    tables_dir, table = f"{data_dir}/sf0.001", f"{scratch}/play_messages.parquet"
+    old = tables.play_messages(spark, tables_dir)
+    old.write.parquet(table)
+    # A table whose name only begins alike must change nothing.
+    old.write.parquet(f"{scratch}/play_messages_old.parquet")
+    added = play_jobs.append_plays_to_topic(spark, tables_dir, table)
+    both = tables.play_messages(spark, scratch)
+    keys = ["kafka_partition", "msg_offset"]
+    assert _rows(both.join(added, keys, "left_anti").select(old.columns)) == _rows(old)
+    assert both.count() == old.count() + added.count() == both.select(keys).distinct().count()
+    counts = window_genre_counts(messages.timed_events(messages.decode_messages(both)))
+    want = _rows(results_log.merged_counts(counts.withColumn("genre", F.nullif("genre", F.lit("")))))
+    for job in (stream_jobs.backfill_topic_window_counts, stream_jobs.stream_topic_window_counts):
+        assert _rows(job(spark, scratch)) == want
+
+
+def test_byte_limit_cuts_a_backfill_into_batches(spark, data_dir, scratch):
+    tables.play_messages(spark, f"{data_dir}/sf0.001").repartition(4).write.parquet(f"{scratch}/play_messages.parquet")
+    whole = stream_jobs.backfill_topic_window_counts(spark, scratch, f"{scratch}/whole")
+    cut = stream_jobs.backfill_topic_window_counts(spark, scratch, f"{scratch}/cut", max_batch_bytes=1_000)
+    assert _rows(whole) == _rows(cut)
+    batches = [results_log.read_log(spark, f"{scratch}/{run}/results").select("batch_id").distinct().count() for run in ("whole", "cut")]
+    assert batches == [1, 4]
