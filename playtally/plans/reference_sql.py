@@ -222,12 +222,19 @@ _HEARD = f"""{_DECODED}, {_TIMED_PLAYS},
 heard AS (SELECT user_id, track_id, genre, us FROM events WHERE us IS NOT NULL
           UNION ALL SELECT user_id, track_id, genre, us FROM timed WHERE us IS NOT NULL)"""
 
-LISTENING_SESSIONS_SQL = f"""WITH {_HEARD},
-times AS (SELECT user_id, us, count(*) AS n FROM heard WHERE user_id <> '' GROUP BY user_id, us),
+def _sessions(source: str) -> str:
+    """CTEs up to ``sessions``: one row per listening session of the timed events in ``source``."""
+    return f"""times AS (SELECT user_id, us, count(*) AS n FROM {source} WHERE user_id <> '' AND us IS NOT NULL GROUP BY user_id, us),
 gaps AS (SELECT *, us - lag(us) OVER (PARTITION BY user_id ORDER BY us) AS pause FROM times),
-numbered AS (SELECT *, sum(CASE WHEN pause < 1800000000 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY us) AS session FROM gaps)
-SELECT user_id, make_timestamp(min(us)) AS session_start, make_timestamp(max(us)) AS session_end, sum(n)::BIGINT AS total_plays
-FROM numbered GROUP BY user_id, session"""
+numbered AS (SELECT *, sum(CASE WHEN pause < 1800000000 THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY us) AS session FROM gaps),
+sessions AS (SELECT user_id, session, min(us) AS first_us, max(us) AS last_us, sum(n)::BIGINT AS total_plays FROM numbered GROUP BY user_id, session)"""
+
+
+_SESSION_ROWS = "SELECT user_id, make_timestamp(first_us) AS session_start, make_timestamp(last_us) AS session_end, total_plays FROM sessions"
+
+LISTENING_SESSIONS_SQL = f"WITH {_HEARD}, {_sessions('heard')} {_SESSION_ROWS}"
+
+STREAM_LISTENING_SESSIONS_SQL = f"WITH {_DECODED}, {_sessions('events')} {_SESSION_ROWS}"
 
 TOP_TRACKS_BY_GENRE_SQL = f"""WITH {_HEARD},
 ranked AS (SELECT genre, track_id, count(*)::BIGINT AS total_plays,

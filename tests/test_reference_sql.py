@@ -44,6 +44,7 @@ CASES = {
     "top_tracks_by_genre": (listening_jobs.top_tracks_by_genre, R.TOP_TRACKS_BY_GENRE_SQL),
     "daily_genre_audience": (listening_jobs.daily_genre_audience, R.DAILY_GENRE_AUDIENCE_SQL),
     "daily_genre_trend": (listening_jobs.daily_genre_trend, R.DAILY_GENRE_TREND_SQL),
+    "stream_listening_sessions": (stream_jobs.stream_listening_sessions, R.STREAM_LISTENING_SESSIONS_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
 
