@@ -185,6 +185,12 @@ pending AS (SELECT e.* FROM events e LEFT JOIN restart r USING (topic, kafka_par
 TOPIC_MERGED_LOG_SQL = f"""WITH {_DECODED}
 {_window_counts('events', genre="NULLIF(genre, '')")}"""
 
+# A message is a retry when the one before it with the same payload arrived at most 20 seconds earlier.
+STREAM_COUNTS_WITHOUT_RETRIES_SQL = f"""WITH {_DECODED},
+arrivals AS (SELECT *, broker_ts - lag(broker_ts) OVER (PARTITION BY value ORDER BY broker_ts, kafka_partition, msg_offset) AS pause FROM events),
+counted AS (SELECT * FROM arrivals WHERE pause IS NULL OR pause > INTERVAL 20 SECOND)
+{_window_counts('counted', genre="NULLIF(genre, '')")}"""
+
 TOPIC_GENRE_RANKING_SQL = f"""WITH {_DECODED}
 {_ranked("SELECT NULLIF(genre, '') AS genre, count(*)::BIGINT AS total_plays FROM events WHERE us IS NOT NULL GROUP BY 1")}"""
 

@@ -45,6 +45,7 @@ CASES = {
     "daily_genre_audience": (listening_jobs.daily_genre_audience, R.DAILY_GENRE_AUDIENCE_SQL),
     "daily_genre_trend": (listening_jobs.daily_genre_trend, R.DAILY_GENRE_TREND_SQL),
     "stream_listening_sessions": (stream_jobs.stream_listening_sessions, R.STREAM_LISTENING_SESSIONS_SQL),
+    "stream_counts_without_retries": (stream_jobs.stream_counts_without_retries, R.STREAM_COUNTS_WITHOUT_RETRIES_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
 
