@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.codec import payload_checks, usable_from_checks
+from playtally.functions.codec import STRICT_JSON_OPTIONS, payload_checks, usable_from_checks
 from playtally.functions.event_time import parse_event_time
 from playtally.operators.joins import broadcast_if_small
 from playtally.schema import EVENT_FIELDS
@@ -82,3 +82,28 @@ def unusable_summary(messages: DataFrame) -> DataFrame:
     return decoded.groupBy("kafka_partition", hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("corrupt")).alias("unusable")
     )
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """``field, json_type, messages, first_seen, last_seen``: what the usable payloads' objects hold.
+
+    One row per name of a top-level field and JSON type of its value. If an object repeats a name, its
+    last value counts.
+    """
+    usable = decode_messages(messages, ("broker_ts", "value")).where(~F.col("corrupt"))
+    fields = F.map_entries(F.from_json(F.col("value").cast("string"), "map<string,variant>", STRICT_JSON_OPTIONS))
+    names = F.transform("fields", lambda f: f["key"])
+    last = F.filter("fields", lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size("fields")), f["key"]))
+    kind = F.schema_of_variant("f.value")
+    json_type = (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("number")
+    )
+    found = usable.select("broker_ts", fields.alias("fields")).select("broker_ts", F.explode(last).alias("f"))
+    return found.groupBy(F.col("f.key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen")
+    )

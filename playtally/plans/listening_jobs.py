@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import listening
+from playtally.operators import concurrency, listening, summaries
 from playtally.operators.messages import decode_messages, timed_events
 from playtally.operators.window_counts import with_event_time
-from playtally.session import pin_utc
+from playtally.session import pin_utc, work_dir
 from playtally.sources import tables
 
 
@@ -39,3 +39,19 @@ def daily_genre_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's genre ranking in the results log, next to the day before."""
     pin_utc(spark)
     return listening.daily_trend(tables.count_log(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = listening.DEFAULT_GAP_SECONDS) -> DataFrame:
+    """For each hour, how many listening sessions ran at its busiest moment, and when that was."""
+    return concurrency.peak_concurrency(listening_sessions(spark, tables_dir, gap_seconds))
+
+
+def rolling_genre_audience(spark: SparkSession, tables_dir: str, span_days: int = 7, summary_dir: str | None = None) -> DataFrame:
+    """Estimate each genre's different listeners over the ``span_days`` days up to each day.
+
+    Daily summaries are written to ``summary_dir``; ``summaries.rolling_audience`` answers further
+    spans from there without reading events.
+    """
+    folder = summary_dir or work_dir(spark, "audience-summaries")
+    summaries.audience_summaries(_all_events(spark, tables_dir)).write.parquet(folder)
+    return summaries.rolling_audience(spark.read.parquet(folder), span_days)

@@ -218,6 +218,22 @@ SELECT kafka_partition, strftime(make_timestamp(epoch_us(broker_ts) - ((epoch_us
        count(*)::BIGINT AS messages, count(*) FILTER (WHERE NOT usable)::BIGINT AS unusable
 FROM decoded GROUP BY 1, 2"""
 
+COMMIT_PROGRESS_SQL = f"""WITH {_DECODED},
+timed AS (SELECT *, CASE WHEN usable THEN {_event_us('"timestamp"')} END AS us FROM decoded)
+SELECT c.commit_id, c.kafka_partition, c.next_offset, c.committed_at,
+       make_timestamp(max(us) FILTER (WHERE m.msg_offset < c.next_offset)) AS reached_time,
+       count(*) FILTER (WHERE m.msg_offset >= c.next_offset AND m.broker_ts <= c.committed_at)::BIGINT AS pending
+FROM (SELECT DISTINCT * FROM committed_offsets) c LEFT JOIN timed m USING (topic, kafka_partition) GROUP BY ALL"""
+
+PAYLOAD_FIELD_PROFILE_SQL = f"""WITH {_DECODED},
+texts AS (SELECT broker_ts, decode(value)::JSON AS j FROM decoded WHERE usable),
+fields AS (SELECT broker_ts, unnest(map_entries(j::MAP(VARCHAR, JSON))) AS f FROM texts)
+SELECT f.key AS field,
+       CASE coalesce(json_type(f.value), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*)::BIGINT AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen
+FROM fields GROUP BY 1, 2"""
+
 LAND_TOPIC_EVENTS_SQL = f"""WITH {_DECODED}
 SELECT kafka_partition, msg_offset, user_id, track_id, genre, make_timestamp(us) AS event_time,
        make_timestamp(us)::DATE AS event_date FROM events"""
@@ -252,6 +268,22 @@ DAILY_GENRE_AUDIENCE_SQL = f"""WITH {_HEARD}
 SELECT make_timestamp(us)::DATE AS day, genre, count(DISTINCT NULLIF(user_id, ''))::BIGINT AS listeners, count(*)::BIGINT AS total_plays
 FROM heard GROUP BY 1, 2"""
 
+# Running number of sessions over all their starts and ends, with a look at the start of each hour.
+PEAK_CONCURRENT_SESSIONS_SQL = f"""WITH {_HEARD}, {_sessions('heard')},
+changes AS (SELECT first_us AS instant, 1 AS step FROM sessions UNION ALL SELECT last_us + 1, -1 FROM sessions
+            UNION ALL SELECT unnest(range({_floor('first_us', _HOUR)} + {_HOUR}, last_us + 1, {_HOUR})), 0 FROM sessions),
+steps AS (SELECT instant, sum(step) AS step FROM changes GROUP BY instant),
+running AS (SELECT instant, {_floor('instant', _HOUR)} AS hour, sum(step) OVER (ORDER BY instant) AS n FROM steps),
+best AS (SELECT hour, n, instant, row_number() OVER (PARTITION BY hour ORDER BY n DESC, instant) AS place FROM running WHERE n > 0)
+SELECT make_timestamp(hour) AS hour_start, n::BIGINT AS peak_sessions, make_timestamp(instant) AS peak_time FROM best WHERE place = 1"""
+
+# Exact counts; estimates equal them for audiences smaller than a summary.
+ROLLING_GENRE_AUDIENCE_SQL = f"""WITH {_HEARD},
+daily AS (SELECT DISTINCT make_timestamp(us)::DATE AS day, genre, user_id FROM heard WHERE user_id <> ''),
+days AS (SELECT DISTINCT day, genre FROM daily)
+SELECT d.day, d.genre, count(DISTINCT u.user_id)::BIGINT AS listeners
+FROM days d JOIN daily u ON u.genre IS NOT DISTINCT FROM d.genre AND u.day BETWEEN d.day - 6 AND d.day GROUP BY d.day, d.genre"""
+
 DAILY_GENRE_TREND_SQL = r"""WITH
 days AS (SELECT CASE WHEN regexp_full_match(window_start, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                      THEN try_cast(window_start AS TIMESTAMP)::DATE END AS day, genre, "count" FROM count_log),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators import batching, messages, offsets
+from playtally.functions.event_time import parse_event_time
+from playtally.operators import batching, messages, offsets, progress, summaries
 from playtally.operators.totals import genre_totals, rank_genres
 from playtally.operators.window_counts import late_window_counts, window_genre_counts
 from playtally.schema import DEFAULT_BATCH_SIZE, DEFAULT_FLUSH_SECONDS
@@ -184,3 +185,22 @@ def failfast_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode in fail-fast mode. The whole decode stops at an unusable payload; the result
     is the part of the topic a fail-fast consumer decodes before that payload."""
     return messages_before_first_unusable(spark, tables_dir)
+
+
+def commit_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each commit of the consumer, the event time it had reached and how many stored messages waited."""
+    pin_utc(spark)
+    decoded = messages.decode_messages(tables.payload_messages(spark, tables_dir), ("topic", "kafka_partition", "msg_offset", "broker_ts"))
+    return progress.commit_progress(decoded.withColumn("event_time", parse_event_time("timestamp")), tables.committed_offsets(spark, tables_dir))
+
+
+def arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late the plays of each genre reach the broker, to decide how long a window must wait for them."""
+    pin_utc(spark)
+    return summaries.delay_quantiles(summaries.delay_summaries(_events(spark, tables_dir, ("broker_ts",))))
+
+
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which fields producers really send, with their types, including those that no job reads."""
+    pin_utc(spark)
+    return messages.field_profile(tables.payload_messages(spark, tables_dir))

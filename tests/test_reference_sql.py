@@ -46,6 +46,10 @@ CASES = {
     "daily_genre_trend": (listening_jobs.daily_genre_trend, R.DAILY_GENRE_TREND_SQL),
     "stream_listening_sessions": (stream_jobs.stream_listening_sessions, R.STREAM_LISTENING_SESSIONS_SQL),
     "stream_counts_without_retries": (stream_jobs.stream_counts_without_retries, R.STREAM_COUNTS_WITHOUT_RETRIES_SQL),
+    "commit_progress": (topic_jobs.commit_progress, R.COMMIT_PROGRESS_SQL),
+    "payload_field_profile": (topic_jobs.payload_field_profile, R.PAYLOAD_FIELD_PROFILE_SQL),
+    "peak_concurrent_sessions": (listening_jobs.peak_concurrent_sessions, R.PEAK_CONCURRENT_SESSIONS_SQL),
+    "rolling_genre_audience": (listening_jobs.rolling_genre_audience, R.ROLLING_GENRE_AUDIENCE_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
 
