@@ -7,44 +7,94 @@ a listener or genre with a large share of all plays is never gathered in one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.event_time import parse_window_bound
+from playtally.operators.joins import broadcast_if_small
 from playtally.operators.ordering import genre_order
 
 DEFAULT_GAP_SECONDS = 30 * 60
+# A session with more tracks is split when its pairs are made.
+TRACKS_PER_TASK = 1_000
 
 
-def listening_sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """``user_id, session_start, session_end, total_plays`` per listening session.
+def _slot(gap_seconds: int) -> Column:
+    """Epoch-aligned slot as long as the gap that ``event_time`` falls in."""
+    if gap_seconds <= 0:
+        raise ValueError("gap_seconds must be positive")
+    micros, gap = F.unix_micros("event_time"), F.lit(int(gap_seconds) * 1_000_000)
+    return micros - F.pmod(micros, gap)
 
-    A session starts with a listener's first event and with each event that comes at least
-    ``gap_seconds`` after the one before. Events without a user are left out.
 
-    Two events in one epoch-aligned slot as long as the gap are always closer than the gap,
-    so a slot's events belong together. Events are reduced to one row per listener and slot,
-    and only these rows are put in order.
+def _session_slots(events: DataFrame, gap_seconds: int) -> DataFrame:
+    """``user_id, slot, first, last, plays, session``: a listener's plays per slot, and a number for each session.
+
+    Two events in one slot are always closer than the gap, so a slot's events belong together.
+    Events are reduced to one row per listener and slot, and only these rows are put in order.
     """
-    if gap_seconds <= 0:
-        raise ValueError("gap_seconds must be positive")
-    gap = F.lit(int(gap_seconds) * 1_000_000)
-    micros = F.unix_micros("event_time")
     slots = (
         events.where(F.col("event_time").isNotNull() & (F.col("user_id") != ""))
-        .groupBy("user_id", (micros - F.pmod(micros, gap)).alias("slot"))
+        .groupBy("user_id", _slot(gap_seconds).alias("slot"))
         .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("plays"))
     )
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    numbered = slots.withColumn("starts", F.when(pause < gap, 0).otherwise(1)).withColumn("session", F.sum("starts").over(in_order))
+    starts = F.when(pause < int(gap_seconds) * 1_000_000, 0).otherwise(1)
+    return slots.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order)).drop("starts")
+
+
+def listening_sessions(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``user_id, session_start, session_end, total_plays`` per listening session.
+
+    A session starts with a listener's first event and with each event that comes at least
+    ``gap_seconds`` after the one before. Events without a user are left out.
+    """
     return (
-        numbered.groupBy("user_id", "session")
+        _session_slots(events, gap_seconds)
+        .groupBy("user_id", "session")
         .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("plays").alias("total_plays"))
         .drop("session")
     )
 
 
+def session_tracks(events: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """``user_id, session, track_id, tracks``: each track played in a session, once, and how many
+    different ones the session has. Events without a track are left out."""
+    played = events.where(F.col("event_time").isNotNull() & (F.col("user_id") != "") & (F.col("track_id") != ""))
+    in_slots = played.select("user_id", _slot(gap_seconds).alias("slot"), "track_id").distinct()
+    found = in_slots.join(_session_slots(events, gap_seconds).select("user_id", "slot", "session"), ["user_id", "slot"]).select("user_id", "session", "track_id").distinct()
+    sizes = found.groupBy("user_id", "session").agg(F.count(F.lit(1)).alias("tracks"))
+    return found.join(sizes, ["user_id", "session"])
+
+
+def track_pairs(played: DataFrame, one_in: int = 1_000) -> DataFrame:
+    """``track_a, track_b, sessions``: pairs of tracks found together in at least one in ``one_in`` of the
+    sessions with two or more different tracks.
+
+    ``played`` holds ``session_tracks``, stored, as it is read three times. No track of a frequent pair is
+    rare itself, so rare tracks go before pairs are made; at most ``one_in`` times a session's mean number
+    of tracks stay. Sessions with very many tracks are dealt over several tasks.
+    """
+    several = played.where("tracks > 1")
+    least = several.select("user_id", "session").distinct().count() / one_in
+    frequent = several.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select("track_id")
+    kept = several.join(broadcast_if_small(frequent), "track_id").withColumn("parts", F.ceil(F.col("tracks") / TRACKS_PER_TASK))
+    keys = ["user_id", "session", "part"]
+    one = kept.select("user_id", "session", F.pmod(F.hash("track_id"), F.col("parts")).alias("part"), F.col("track_id").alias("track_a"))
+    other = kept.select("user_id", "session", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"), F.col("track_id").alias("track_b"))
+    pairs = one.join(other, keys).where("track_a < track_b").groupBy("track_a", "track_b").agg(F.count(F.lit(1)).alias("sessions"))
+    return pairs.where(F.col("sessions") >= least)
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """``first_day, days_since, listeners``: how many of the listeners who first played on a day played
+    again so many days later."""
+    played = events.where(F.col("event_time").isNotNull() & (F.col("user_id") != "")).select("user_id", F.to_date("event_time").alias("day")).distinct()
+    since = played.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    return since.groupBy("first_day", F.date_diff("day", "first_day").alias("days_since")).agg(F.count(F.lit(1)).alias("listeners"))
+
+
 def top_tracks(events: DataFrame, k: int = 20) -> DataFrame:
     """``genre, rank, track_id, total_plays``: the ``k`` most-played tracks of each genre.
 

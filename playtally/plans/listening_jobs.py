@@ -55,3 +55,15 @@ def rolling_genre_audience(spark: SparkSession, tables_dir: str, span_days: int
     folder = summary_dir or work_dir(spark, "audience-summaries")
     summaries.audience_summaries(_all_events(spark, tables_dir)).write.parquet(folder)
     return summaries.rolling_audience(spark.read.parquet(folder), span_days)
+
+
+def tracks_played_together(spark: SparkSession, tables_dir: str, one_in: int = 1_000, gap_seconds: int = listening.DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Pairs of tracks that at least one in ``one_in`` listening sessions holds together."""
+    folder = work_dir(spark, "session-tracks")
+    listening.session_tracks(_all_events(spark, tables_dir), gap_seconds).write.parquet(folder)
+    return listening.track_pairs(spark.read.parquet(folder), one_in)
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the listeners who first played on a given day came back on each later day."""
+    return listening.retention(_all_events(spark, tables_dir))

@@ -284,6 +284,20 @@ days AS (SELECT DISTINCT day, genre FROM daily)
 SELECT d.day, d.genre, count(DISTINCT u.user_id)::BIGINT AS listeners
 FROM days d JOIN daily u ON u.genre IS NOT DISTINCT FROM d.genre AND u.day BETWEEN d.day - 6 AND d.day GROUP BY d.day, d.genre"""
 
+TRACKS_PLAYED_TOGETHER_SQL = f"""WITH {_HEARD}, {_sessions('heard')},
+played AS (SELECT DISTINCT s.user_id, s.session, h.track_id FROM heard h
+           JOIN sessions s ON s.user_id = h.user_id AND h.us BETWEEN s.first_us AND s.last_us WHERE h.track_id <> ''),
+several AS (SELECT count(*) AS n FROM (SELECT 1 FROM played GROUP BY user_id, session HAVING count(*) > 1))
+SELECT a.track_id AS track_a, b.track_id AS track_b, count(*)::BIGINT AS sessions
+FROM played a JOIN played b ON a.user_id = b.user_id AND a.session = b.session AND a.track_id < b.track_id
+GROUP BY 1, 2 HAVING count(*) * 1000 >= (SELECT n FROM several)"""
+
+LISTENER_RETENTION_SQL = f"""WITH {_HEARD},
+days AS (SELECT DISTINCT user_id, make_timestamp(us)::DATE AS day FROM heard WHERE user_id <> ''),
+firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)
+SELECT first_day, (day - first_day)::INTEGER AS days_since, count(*)::BIGINT AS listeners
+FROM days JOIN firsts USING (user_id) GROUP BY 1, 2"""
+
 DAILY_GENRE_TREND_SQL = r"""WITH
 days AS (SELECT CASE WHEN regexp_full_match(window_start, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                      THEN try_cast(window_start AS TIMESTAMP)::DATE END AS day, genre, "count" FROM count_log),

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from playtally.operators import listening
 from playtally.plans import generator_jobs, listening_jobs, log_jobs, play_jobs, stream_jobs, topic_jobs
 from playtally.plans import reference_sql as R
 from tests.helpers import assert_same_rows
@@ -50,6 +51,8 @@ CASES = {
     "payload_field_profile": (topic_jobs.payload_field_profile, R.PAYLOAD_FIELD_PROFILE_SQL),
     "peak_concurrent_sessions": (listening_jobs.peak_concurrent_sessions, R.PEAK_CONCURRENT_SESSIONS_SQL),
     "rolling_genre_audience": (listening_jobs.rolling_genre_audience, R.ROLLING_GENRE_AUDIENCE_SQL),
+    "tracks_played_together": (listening_jobs.tracks_played_together, R.TRACKS_PLAYED_TOGETHER_SQL),
+    "listener_retention": (listening_jobs.listener_retention, R.LISTENER_RETENTION_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
 
@@ -67,3 +70,9 @@ def test_job_matches_reference_sql(spark, data_dir, name, folder):
 def test_generator_jobs_run(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.001"
     assert generator_jobs.synthetic_plays_job(spark, tables_dir).count() > 0
+
+
+def test_sessions_with_many_tracks_are_split(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(listening, "TRACKS_PER_TASK", 2)
+    tables_dir = f"{data_dir}/sf0.001"
+    assert_same_rows(listening_jobs.tracks_played_together(spark, tables_dir), tables_dir, R.TRACKS_PLAYED_TOGETHER_SQL)
