@@ -43,24 +43,17 @@ class FactorizationMachine:
         return sigmoid(total)
 
 
-def train_factorization_machine(
-    rows: Rows, labels: np.ndarray, size: int, rank: int = 4, epochs: int = 12, rate: float = 0.1, l1: float = 2.0, l2: float = 1e-4, seed: int = 7
-) -> FactorizationMachine:
-    """Fit on rows of ``(term ids, values)``.
+def _descend(model: FactorizationMachine, rows: Rows, labels: np.ndarray, epochs: int, random: np.random.Generator, rate: float, l2: float, linear: bool = True, shrink: float = 0.0) -> None:
+    """AdaGrad steps on the model in place, one row at a time.
 
-    A follow-the-regularised-leader pass first finds the terms with steady evidence; only
-    these get factors, so chance terms of long texts add no noise.
+    Without ``linear`` only the factors learn. After each epoch every term's factor vector gets
+    ``shrink`` shorter, down to nothing, so only vectors that are pushed the same way again and again last.
     """
-    linear, bias = train_ftrl(rows, labels, size, rate=1.0, l1=l1, seed=seed)
-    terms = np.flatnonzero(linear)
-    model = FactorizationMachine(terms, linear[terms].astype(np.float64), np.zeros((len(terms), rank)), bias)
-    random = np.random.default_rng(seed)
-    model.factors[:] = random.normal(0, 0.05, model.factors.shape)
     kept = []
     for ids, values in rows:
         known, places = model.keep_known(ids)
         kept.append((places, values[known].astype(np.float64)))
-    weight_squares, factor_squares, bias_squares = np.full(len(terms), 1e-2), np.full(model.factors.shape, 1e-2), 1e-2
+    weight_squares, factor_squares, bias_squares = np.full(len(model.terms), 1e-2), np.full(model.factors.shape, 1e-2), 1e-2
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
             places, x = kept[i]
@@ -68,12 +61,42 @@ def train_factorization_machine(
             scaled = v * x[:, None]
             sums = scaled.sum(0)
             error = sigmoid(model.bias + w @ x + 0.5 * float((sums**2 - (scaled**2).sum(0)).sum())) - labels[i]
-            slope = error * x + l2 * w
-            weight_squares[places] += slope**2
-            model.weights[places] = w - rate * slope / np.sqrt(weight_squares[places])
+            if linear:
+                slope = error * x + l2 * w
+                weight_squares[places] += slope**2
+                model.weights[places] = w - rate * slope / np.sqrt(weight_squares[places])
+                bias_squares += error**2
+                model.bias -= rate * error / np.sqrt(bias_squares)
             slope = error * x[:, None] * (sums - scaled) + l2 * v
             factor_squares[places] += slope**2
             model.factors[places] = v - rate * slope / np.sqrt(factor_squares[places])
-            bias_squares += error**2
-            model.bias -= rate * error / np.sqrt(bias_squares)
+        if shrink:
+            lengths = np.linalg.norm(model.factors, axis=1, keepdims=True)
+            model.factors *= np.maximum(0, 1 - shrink / np.maximum(lengths, 1e-9))
+
+
+def train_factorization_machine(
+    rows: Rows, labels: np.ndarray, size: int, rank: int = 4, epochs: int = 12, rate: float = 0.1, l1: float = 2.0, l2: float = 1e-4, least_rows: int = 10, seed: int = 7
+) -> FactorizationMachine:
+    """Fit on rows of ``(term ids, values)``.
+
+    Three steps keep chance terms of long texts out. A follow-the-regularised-leader pass finds the terms
+    with steady evidence of their own. Then all terms that at least ``least_rows`` rows hold get factors,
+    which learn what the linear part leaves unexplained and shrink as they do; what remains are terms that
+    matter in pairs, whether or not they mean anything alone. Last, weights and factors of the terms found
+    either way are fitted together.
+    """
+    random = np.random.default_rng(seed)
+    linear, bias = train_ftrl(rows, labels, size, rate=1.0, l1=l1, seed=seed)
+    held = np.bincount(np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in rows)]).astype(np.int64), minlength=size)
+
+    def start(terms: np.ndarray) -> FactorizationMachine:
+        return FactorizationMachine(terms, linear[terms].astype(np.float64), random.normal(0, 0.05, (len(terms), rank)), bias)
+
+    pairs = start(np.flatnonzero((held >= least_rows) | (linear != 0)))
+    _descend(pairs, rows, labels, 4, random, rate, 0.0, linear=False, shrink=0.2)
+    paired = pairs.factors.any(axis=1)
+    model = start(pairs.terms[paired | (pairs.weights != 0)])
+    model.factors[np.isin(model.terms, pairs.terms[paired])] = pairs.factors[paired]
+    _descend(model, rows, labels, epochs, random, rate, l2)
     return model

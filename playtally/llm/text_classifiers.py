@@ -82,7 +82,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, label: str = "quality"
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = ROWS_PER_CLASS) -> FactorizationMachine:
     """Factorization machine on words and their beginnings. Without any labelled text it scores 0.5."""
     rows, y = _training_rows(labelled_sample(docs, labels, label, per_class), stem_terms)
-    return train_factorization_machine(rows, y, 1 << TERM_BITS, l1=_steady(y, 0.2))
+    return train_factorization_machine(rows, y, 1 << TERM_BITS, l1=_steady(y, 0.4))
 
 
 def _with_score(df: DataFrame, model: FactorizationMachine, terms: TermFunction, text_col: str, score_col: str) -> DataFrame:

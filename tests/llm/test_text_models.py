@@ -68,3 +68,17 @@ def test_factorization_machine_learns_a_pair():
     model = train_factorization_machine(rows, np.array([y for _, y in cases], float), 8, l1=0.1, epochs=30)
     scores = model.scores(np.array([1, 2, 1, 2]), np.ones(4), np.array([0, 1, 2, 4]))
     assert scores[0] < 0.3 and scores[1] < 0.3 and scores[2] > 0.7
+
+
+def test_toxic_only_together(spark):
+    # Made-up texts: each of the two words says nothing alone; one without the other is harmless.
+    rng = random.Random(11)
+    rows = []
+    for i in range(6_000):
+        first, second = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices([f"word{k}" for k in range(2_000)], k=25) + ["zebra"] * first + ["quartz"] * second
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(first == second)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = with_toxicity_score(docs, fit_toxicity_model(docs, docs.drop("text"))).where(is_held_out()).collect()
+    assert sum((r.score >= 0.5) == (r.toxic == 1) for r in scored) >= 0.97 * len(scored)
