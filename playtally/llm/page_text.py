@@ -194,7 +194,7 @@ def main_text(html: str, weights: Sequence[float] = tuple(PRIOR_WEIGHTS.values()
     blocks = [(block, text) for block in page_blocks(html) if (text := block.text())]
     edges, last = [], {}
     for i, (block, _) in enumerate(blocks):
-        if i and blocks[i - 1][0].section == block.section:
+        if i:
             edges.append((i - 1, i, NEXT_WEIGHT))
         if block.parent in last:
             edges.append((last[block.parent], i, SIBLING_WEIGHT))

@@ -70,6 +70,26 @@ def test_min_cut_is_the_cheapest_labelling():
         assert abs(price(min_cut_labels(costs, edges)) - min(map(price, product([False, True], repeat=count)))) < 1e-6
 
 
+def test_minimum_cut_of_a_long_page():
+    rng = random.Random(7)
+    costs = [(1 if i // 50 % 2 else -1) * rng.uniform(-0.2, 1) for i in range(100_000)]
+    labels = min_cut_labels(costs, [(i - 1, i, 0.4) for i in range(1, len(costs))])
+    # On a chain the cheapest labelling is found step by step.
+    off = on = 0.0
+    for cost in costs:
+        off, on = min(off, on + 0.4) + max(cost, 0), min(on, off + 0.4) + max(-cost, 0)
+    own = sum(max(c, 0) if not kept else max(-c, 0) for c, kept in zip(costs, labels, strict=True))
+    assert abs(own + 0.4 * sum(a != b for a, b in zip(labels, labels[1:], strict=False)) - min(off, on)) < 1e-3
+
+
+def test_neighbours_decide_about_a_doubtful_block():
+    # The same line with a link is part of an article, or of a list of links.
+    doubtful, sentence = "<p>There is more in <a href=x>our report</a> of May</p>", "<p>" + "word " * 40 + "end.</p>"
+    links = "<p><a href=x>Some other page</a></p>"
+    assert "There is more in our report of May" in main_text(f"<div>{sentence}{doubtful}{sentence}</div>")
+    assert main_text(f"<div>{links}{doubtful}{links}</div>") == ""
+
+
 def test_archives_round_trip(spark, scratch):
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nü"
     rows = [(1, "http://a/", tricky), (5, "http://b/\r\nX: y", tricky), (3, None, tricky), (4, "u", None), (6, "u", ""), (None, "u", "alone"), (8, "u", "z"), (8, "u", "z")]
