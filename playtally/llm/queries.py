@@ -52,7 +52,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text counts of every document and whether the quality rules keep it."""
-    return document_verdicts(read_table(spark, tables_dir, "documents")).drop("row_key")
+    return document_verdicts(read_table(spark, tables_dir, "documents"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

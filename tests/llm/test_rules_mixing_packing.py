@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -44,6 +45,37 @@ def test_counts_and_boilerplate(spark):
     assert document_verdicts(docs.limit(0)).count() == 0
 
 
+def test_kept_documents_lose_shared_lines_only(spark):
+    rng = random.Random(12)
+    notices, rows, want = [_words(rng, 12), "Share  this page", "© ACME\r"], [], {}
+    for i in range(30):
+        own = [_words(rng, 70), "", f" {_words(rng, 5)} ", notices[0] + " but changed"][: rng.choice([3, 3, 3, 4]) if i < 8 else 3]
+        lines = own + rng.sample([*notices, "share this\tpage "], 3)
+        rng.shuffle(lines)
+        rows.append((i, "\n".join(lines), "en", "a", "k", 1))
+        want[i] = "\n".join(line for line in lines if line in own)
+    rows += [(99, "\n".join([_words(rng, 60), notices[0]]), "en", "b", "k", 1)]  # another host
+    want[99] = rows[-1][1]
+    assert {r.doc_id: r.text for r in keep_good_documents(spark.createDataFrame(rows, DOCS)).collect()} == want
+
+
+def test_counts_equal_a_plain_version(spark):
+    rng = random.Random(13)
+    texts = ["".join(rng.choices(["a", "b", "c ", " ", "\n", "\r\n", "é#", "|", "\u00a0"], k=rng.randint(0, 120))) for _ in range(300)] + ["x y z " * 40_000, None]
+    got = {r.doc_id: r for r in document_verdicts(spark.createDataFrame([(i, t, "en", "a", "k", 1) for i, t in enumerate(texts)], DOCS)).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        often = Counter(windows)
+        repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(3)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        counts = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        r = got[i]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts
+        assert r.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+
+
 @pytest.mark.parametrize("notice_words,own_words,pages", [(60, 3, 100), (200, 10, 200)])
 def test_host_of_notice_pages_only(spark, notice_words, own_words, pages):
     rng = random.Random(5)
