@@ -2,7 +2,7 @@
 
 Each stage takes what its predecessor kept, written as Parquet and read again:
 
-1. quality rules: short, repetitive and boilerplate documents go;
+1. quality rules: short, repetitive and boilerplate documents go, the others lose boilerplate lines;
 2. toxicity: documents that the model finds toxic go;
 3. near duplicates: one document of each group stays;
 4. mixing: documents are chosen to the target weights, some for two epochs;
@@ -12,6 +12,7 @@ Each stage takes what its predecessor kept, written as Parquet and read again:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.llm.jaccard_join import one_of_each_group
 from playtally.llm.line_rules import keep_good_documents
@@ -26,7 +27,8 @@ MAX_TOXICITY = 0.7
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return keep_good_documents(docs)
+    kept = keep_good_documents(docs)
+    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
