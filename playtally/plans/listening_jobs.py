@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.operators import concurrency, listening, summaries
+from playtally.operators import concurrency, listening, recommendations, summaries
 from playtally.operators.messages import decode_messages, timed_events
 from playtally.operators.window_counts import with_event_time
 from playtally.session import pin_utc, work_dir
@@ -67,3 +67,11 @@ def tracks_played_together(spark: SparkSession, tables_dir: str, one_in: int = 1
 def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of the listeners who first played on a given day came back on each later day."""
     return listening.retention(_all_events(spark, tables_dir))
+
+
+def recommend_tracks(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` tracks for each listener that they have not played but people with like taste have."""
+    folder = work_dir(spark, "listener-tracks")
+    recommendations.listener_tracks(_all_events(spark, tables_dir)).write.parquet(folder)
+    played = spark.read.parquet(folder)
+    return recommendations.recommend_tracks(played, recommendations.similar_tracks(played), k)

@@ -292,6 +292,24 @@ SELECT a.track_id AS track_a, b.track_id AS track_b, count(*)::BIGINT AS session
 FROM played a JOIN played b ON a.user_id = b.user_id AND a.session = b.session AND a.track_id < b.track_id
 GROUP BY 1, 2 HAVING count(*) * 1000 >= (SELECT n FROM several)"""
 
+RECOMMEND_TRACKS_SQL = f"""WITH {_HEARD},
+played AS (SELECT DISTINCT user_id, track_id FROM heard WHERE user_id <> '' AND track_id <> ''),
+sizes AS (SELECT track_id, count(*) AS n FROM played GROUP BY track_id),
+several AS (SELECT count(*) AS n FROM (SELECT 1 FROM played GROUP BY user_id HAVING count(*) > 1)),
+pairs AS (SELECT a.track_id, b.track_id AS neighbour, count(*) AS n FROM played a
+          JOIN played b ON a.user_id = b.user_id AND a.track_id <> b.track_id
+          GROUP BY 1, 2 HAVING count(*) * 1000 >= (SELECT n FROM several)),
+alike AS (SELECT p.track_id, p.neighbour, floor(p.n / sqrt(a.n::DOUBLE * b.n) * 1000000)::BIGINT AS likeness
+          FROM pairs p JOIN sizes a ON a.track_id = p.track_id JOIN sizes b ON b.track_id = p.neighbour
+          QUALIFY row_number() OVER (PARTITION BY p.track_id ORDER BY likeness DESC, p.neighbour) <= 50),
+chart AS (SELECT track_id, row_number() OVER (ORDER BY n DESC, track_id) AS place FROM sizes QUALIFY place <= 20),
+candidates AS (SELECT user_id, neighbour AS track_id, likeness, NULL AS place FROM played JOIN alike USING (track_id)
+               UNION ALL SELECT user_id, track_id, 0, place FROM (SELECT DISTINCT user_id FROM played), chart),
+scored AS (SELECT user_id, track_id, sum(likeness)::BIGINT AS score, min(place) AS place FROM candidates
+           ANTI JOIN played USING (user_id, track_id) GROUP BY 1, 2)
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, CASE WHEN score = 0 THEN place END, track_id)::INTEGER AS rank,
+       track_id, score / 1000000 AS score FROM scored QUALIFY rank <= 10"""
+
 LISTENER_RETENTION_SQL = f"""WITH {_HEARD},
 days AS (SELECT DISTINCT user_id, make_timestamp(us)::DATE AS day FROM heard WHERE user_id <> ''),
 firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)

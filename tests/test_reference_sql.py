@@ -52,6 +52,7 @@ CASES = {
     "peak_concurrent_sessions": (listening_jobs.peak_concurrent_sessions, R.PEAK_CONCURRENT_SESSIONS_SQL),
     "rolling_genre_audience": (listening_jobs.rolling_genre_audience, R.ROLLING_GENRE_AUDIENCE_SQL),
     "tracks_played_together": (listening_jobs.tracks_played_together, R.TRACKS_PLAYED_TOGETHER_SQL),
+    "recommend_tracks": (listening_jobs.recommend_tracks, R.RECOMMEND_TRACKS_SQL),
     "listener_retention": (listening_jobs.listener_retention, R.LISTENER_RETENTION_SQL),
     "backfill_topic_window_counts": (stream_jobs.backfill_topic_window_counts, R.TOPIC_MERGED_LOG_SQL),
 }
