@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import checkpoint_root
+from playtally.session import work_dir
 
 # Largest side, in rows, that the helpers broadcast after counting it.
 MAX_BROADCAST_ROWS = 200_000
@@ -15,12 +15,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """Broadcast ``df`` when it proves to have at most ``max_rows`` rows; otherwise leave
     it to a shuffle join.
 
-    Meant for small derived tables (one row per topic partition or per commit) whose size
-    the schema does not bound. At most ``max_rows + 1`` rows are materialised to prove the
-    size, and a small table is then broadcast from that copy, so it is computed once.
+    Meant for derived tables whose size the schema does not bound. The table is written to
+    shared storage first and counted there, so it is computed once whatever its size.
     """
-    checkpoint_root(df.sparkSession)
-    head = df.limit(max_rows + 1).checkpoint(eager=True)
-    if head.count() <= max_rows:
-        return F.broadcast(head)
-    return df
+    spark = df.sparkSession
+    path = work_dir(spark, "join-side")
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.operators import messages, offsets
+from playtally.operators.joins import broadcast_if_small
 from playtally.operators.window_counts import window_genre_counts, with_event_time
 from playtally.plans import topic_jobs
 from playtally.sources import tables
@@ -73,3 +75,16 @@ def test_decoding_parses_each_payload_once(spark, data_dir):
     plan = window_genre_counts(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1
     assert plan.count("jsonObjectKeys") == 1
+
+
+@pytest.mark.parametrize("limit", [3, 100])
+def test_join_side_is_computed_once(spark, limit):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def count(value):
+        seen.add(1)
+        return value
+
+    side = broadcast_if_small(spark.range(50).select(count("id").alias("id")), max_rows=limit)
+    assert spark.range(80).join(side, "id").count() == 50 and seen.value == 50
