@@ -16,6 +16,7 @@ from playtally.llm.storage import materialize
 
 # Turns whose lengths are summed in one step when offsets are taken.
 TURNS_TOGETHER = 1_000
+SIDES = ("chosen", "rejected")
 
 
 def render_turn(role: Column, text: Column) -> tuple[Column, Column, Column]:
@@ -38,16 +39,19 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, learned_role: str
     turns of other roles).
 
     Turns are compared by number, role and text, and the prefix ends where either side has no
-    equal turn. A pair of equal conversations has a prompt only, and one that has only one side
-    has only that completion. A null role is the user's, a null text is empty. Rows without pair
-    or turn number are left out; empty tables give an empty result.
+    equal turn. Completions always come in pairs: a side that has no turn after the prefix, or none
+    at all, gets one row without turn and text. A null role is the user's, a null text is empty. Rows
+    without pair or turn number are left out; empty tables give an empty result.
     """
     both = materialize(_turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["pair_id", "turn"], "full"), "preference-turns")
-    parts = both.where("NOT chosen <=> rejected").groupBy("pair_id").agg(F.min("turn").alias("parting"))
-    placed = both.join(parts, "pair_id", "left").withColumn("shared", F.col("parting").isNull() | (F.col("turn") < F.col("parting")))
+    parts = both.groupBy("pair_id").agg(
+        F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn"))).alias("parting"),
+        *[F.max(F.when(F.col(side).isNotNull(), F.col("turn"))).alias(f"last_{side}") for side in SIDES],
+    )
+    placed = both.join(parts.select("pair_id", "parting"), "pair_id").withColumn("shared", F.col("parting").isNull() | (F.col("turn") < F.col("parting")))
 
     prompt = F.array(F.struct(F.lit("prompt").alias("segment"), F.col("chosen").alias("said")))
-    apart = F.array(*[F.struct(F.lit(side).alias("segment"), F.col(side).alias("said")) for side in ("chosen", "rejected")])
+    apart = F.array(*[F.struct(F.lit(side).alias("segment"), F.col(side).alias("said")) for side in SIDES])
     turns = placed.select("pair_id", "turn", F.explode(F.when(F.col("shared"), prompt).otherwise(apart)).alias("part")).where("part.said IS NOT NULL")
     header, body, end = render_turn(F.col("part.said.role"), F.col("part.said.text"))
     rendered = turns.select(
@@ -68,10 +72,16 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, learned_role: str
     stretches = stretches.select(*segment, "_stretch", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_first"))
     inside = Window.partitionBy(*segment, "_stretch").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_first") + F.coalesce(F.sum(length).over(inside), F.lit(0))
+    silent = [F.when(~F.coalesce(F.col(f"last_{side}") >= F.col("parting"), F.lit(False)), F.lit(side)) for side in SIDES]
+    nothing, nowhere = F.lit(None).cast(both.schema["turn"].dataType), F.lit(None).cast("bigint")
+    empty = parts.select("pair_id", F.explode(F.array_compact(F.array(*silent))).alias("segment")).select(
+        *segment, nothing.alias("turn"), F.lit("").alias("rendered"), F.lit(0).cast("bigint").alias("start"), nowhere.alias("learn_from"), nowhere.alias("learn_to")
+    )
     return (
         rendered.join(stretches, [*segment, "_stretch"])
         .withColumn("start", start)
         .withColumn("learn_from", F.when(F.col("_learned"), F.col("start") + F.col("_before")))
         .withColumn("learn_to", F.col("learn_from") + F.col("_size"))
         .select(*segment, "turn", "rendered", "start", "learn_from", "learn_to")
+        .union(empty)
     )

@@ -20,6 +20,7 @@ from playtally.llm.text_classifiers import (
     with_quality_score,
     with_toxicity_score,
 )
+from playtally.llm.storage import materialize
 from playtally.llm.web_archives import assemble_captures, read_records, resolve_revisits, write_archives
 from playtally.session import work_dir
 from playtally.sources.tables import read_table
@@ -80,8 +81,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read their captures back."""
     path = work_dir(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    captures = resolve_revisits(assemble_captures(read_records(spark, path)))
-    return captures.select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
+    captures = materialize(assemble_captures(read_records(spark, path)), "captures")
+    return resolve_revisits(captures).select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
 
 
 def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
+import zlib
 from itertools import product
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -108,6 +111,41 @@ def test_archives_round_trip(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
 
 
+def test_every_record_is_a_gzip_member(spark, scratch):
+    # Files of a few records, and a page too long for one member.
+    rng = random.Random(9)
+    pages = {i: "".join(rng.choices("abcdefgh <>", k=300)) for i in range(20)} | {20: "long " * 4_000_000}
+    write_archives(spark.createDataFrame([(i, "u", t) for i, t in pages.items()], "page_id long, url string, html string").coalesce(1), f"{scratch}/w", file_bytes=2_000)
+    files = [f.read_bytes() for f in Path(f"{scratch}/w").glob("part-*")]
+    assert len(files) > 5 and sum(len(f) > 2_000 for f in files) == 1
+    starts = 0
+    for rest in files:
+        while rest:
+            member = zlib.decompressobj(31)
+            starts += member.decompress(rest).startswith(b"WARC/1.1\r\n")
+            assert member.eof
+            rest = member.unused_data
+    assert starts == 3 * len(pages)
+    payloads = read_records(spark, f"{scratch}/w").where("payload IS NOT NULL").select(F.sha2("payload", 256)).collect()
+    assert sorted(r[0] for r in payloads) == sorted(hashlib.sha256(t.encode()).hexdigest() for t in pages.values())
+
+
+def test_captures_are_assembled_along_chains(spark, scratch):
+    def record(kind, name, *named, block="HTTP/1.1 200 OK\r\n\r\nhello"):
+        others = "".join(f"WARC-Concurrent-To: <{n}>\r\n" for n in named)
+        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{others}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+    # Made-up archives of other writers: chains, records that name each other or several, lone records.
+    chain = record("request", "q1") + record("response", "r1", "q1") + record("metadata", "m1", "r1")
+    mutual = record("response", "r2", "q2") + record("request", "q2", "r2")
+    several = record("request", "q3") + record("response", "r3") + record("metadata", "m3", "q3", "r3")
+    Path(f"{scratch}/a.warc").write_bytes(record("warcinfo", "w") + chain + record("response", "r4"))
+    Path(f"{scratch}/b.warc.gz").write_bytes(gzip.compress(mutual + several))
+    captures = assemble_captures(read_records(spark, scratch)).collect()
+    parts = [tuple(bool(p) for p in (c.request, c.response, c.metadata)) for c in captures]
+    assert sorted(parts) == sorted([(True, True, True)] * 2 + [(True, True, False), (False, True, False), (False, False, False)])
+
+
 def test_fingerprints_follow_the_next_document(spark, monkeypatch):
     monkeypatch.setattr(phrase_fingerprint, "RANGE_DOCUMENTS", 7)
     rng = random.Random(8)
@@ -127,15 +165,16 @@ def test_fingerprints_follow_the_next_document(spark, monkeypatch):
 
 def test_preferences_share_a_prompt_and_mask_the_rest(spark):
     turns = "pair_id long, turn int, role string, text string, start int"
-    chosen = spark.createDataFrame([(1, 0, "user", "Hi", 0), (1, 1, "assistant", "Good", 0), (1, 2, "user", "Bye", 0), (2, 0, None, None, 0), (2, 0, None, None, 0), (None, 0, "user", "x", 0)], turns)
-    rejected = spark.createDataFrame([(1, 0, "user", "Hi", 0), (1, 1, "assistant", "Bad one", 0), (2, 0, "user", "", 0)], turns)
+    chosen = spark.createDataFrame([(1, 0, "user", "Hi", 0), (1, 1, "assistant", "Good", 0), (1, 2, "user", "Bye", 0), (2, 0, None, None, 0), (2, 0, None, None, 0), (None, 0, "user", "x", 0), (3, 0, "user", "Only one side", 0), (4, 0, "user", "Hi", 0)], turns)
+    rejected = spark.createDataFrame([(1, 0, "user", "Hi", 0), (1, 1, "assistant", "Bad one", 0), (2, 0, "user", "", 0), (4, 0, "user", "Hi", 0), (4, 1, "assistant", "Longer", 0)], turns)
     rows = format_preferences(chosen, rejected).collect()
     segments = {}
     for r in sorted(rows, key=lambda r: r.start):
         text = segments.get((r.pair_id, r.segment), "")
         assert r.start == len(text)
         segments[r.pair_id, r.segment] = text + r.rendered
-    assert set(segments) == {(1, "prompt"), (1, "chosen"), (1, "rejected"), (2, "prompt")}
-    learned = {r.segment: segments[1, r.segment][r.learn_from : r.learn_to] for r in rows if r.learn_from is not None}
-    assert learned == {"chosen": "Good", "rejected": "Bad one"}
+    assert set(segments) == {(pair, side) for pair in range(1, 5) for side in ("chosen", "rejected")} | {(1, "prompt"), (2, "prompt"), (4, "prompt")}
+    assert {key for key, text in segments.items() if not text} == {(2, "chosen"), (2, "rejected"), (3, "rejected"), (4, "chosen")}
+    learned = {(r.pair_id, r.segment): segments[r.pair_id, r.segment][r.learn_from : r.learn_to] for r in rows if r.learn_from is not None}
+    assert learned == {(1, "chosen"): "Good", (1, "rejected"): "Bad one", (4, "rejected"): "Longer"}
     assert format_preferences(chosen.limit(0), rejected.limit(0)).agg(F.count("*")).first()[0] == 0
