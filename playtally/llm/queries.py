@@ -81,7 +81,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to web archives and read their captures back."""
     path = work_dir(spark, "archives")
     write_archives(read_table(spark, tables_dir, "pages"), path)
-    captures = materialize(assemble_captures(read_records(spark, path)), "captures")
+    captures = assemble_captures(read_records(spark, path)).withColumn("response", F.col("response").dropFields("payload", "uri"))
+    captures = materialize(captures.select("response", "metadata"), "captures")
     return resolve_revisits(captures).select("page_id", "response.payload_bytes", "response.payload_digest", "response.record_type", "refers_to")
 
 

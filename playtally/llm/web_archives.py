@@ -186,6 +186,7 @@ def capture_links(records: DataFrame) -> DataFrame:
     another in turn, or one names several, are there links to follow, so in most archives none.
     """
     naming = records.where(F.size("concurrent_to") > 0).select("record_id", F.array_min("concurrent_to").alias("named"), "concurrent_to")
+    naming = materialize(naming, "record-names")
     links = naming.select("named", F.explode("concurrent_to").alias("record_id"))
     further = naming.select("record_id", F.col("named").alias("other"))
     apart = links.join(further, "record_id", "left").select("named", F.coalesce("other", "record_id").alias("other")).where("named <> other")
