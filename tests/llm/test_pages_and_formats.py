@@ -17,6 +17,7 @@ from playtally.llm.min_cut import min_cut_labels
 from playtally.llm.page_text import PRIOR_WEIGHTS, fit_block_weights, main_text, with_main_text
 from playtally.llm.phrase_fingerprint import edited_fingerprints, lz_phrases
 from playtally.llm.preference_format import format_preferences
+from playtally.llm.queries import archived_pages
 from playtally.llm.web_archives import assemble_captures, read_records, resolve_revisits, write_archives
 
 # A made-up page with every kind of text that is not the article.
@@ -111,6 +112,18 @@ def test_archives_round_trip(spark, scratch):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
 
 
+def test_archived_pages_of_a_table(spark, data_dir):
+    digests = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
+    keepers: dict[bytes, int] = {}
+    for page, payload in digests.items():
+        keepers[payload] = max(page, keepers.get(payload, page))
+    want = []
+    for page, payload in digests.items():
+        own = keepers[payload] == page
+        want.append((page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "response" if own else "revisit", None if own else keepers[payload]))
+    assert sorted(map(tuple, archived_pages(spark, f"{data_dir}/sf0.001").collect())) == sorted(want)
+
+
 def test_every_record_is_a_gzip_member(spark, scratch):
     # Files of a few records, and a page too long for one member.
     rng = random.Random(9)
