@@ -1,18 +1,15 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
-Candidates are found by several global orders of the shingles. In any order, two sets that
-overlap in at least ``o`` elements share ``l`` elements among their first
-``size - o + l``. The join uses this three times:
-
-1. *Hash order.* Each set keeps only its head, the first part of its shingles by hash.
-2. *Rarity order.* Inside the heads, shingles are ordered by the number of sets they occur
-   in, rarest first; linked sets must share one of the rarest. Shingles of one set only take
-   up places but are never joined, so texts with enough wording of their own leave here, and
-   common lines or passages hardly ever become join keys.
-3. *A second hash order*, checked together with the first on each pair before whole sets
-   are compared.
-
-Sets that share a rare shingle are tied to the smallest one (a star, not all pairs). Each
+Candidates are found by *parts*. The range of shingle hashes is cut into slightly more equal parts than
+two linked sets of a size can have differences. As each difference spoils one part only, some parts of
+linked sets hold exactly the same shingles. A key is the hash of all shingles in one part, so two texts
+meet only where several shingles in a row of hashes agree: common wording, of which every large
+collection has plenty, ties no texts that are not alike.
+
+A key of one set only can have no partner, and of the others the rarest suffice, since linked sets
+share more than one.
+
+Sets that share such a key are tied to the smallest one (a star, not all pairs). Each
 group of tied sets is compared in tasks of bounded size: a larger group is cut into blocks,
 and every two blocks meet in one task. A task returns a spanning forest of its links, so the
 output stays linear however many copies a group holds.
@@ -21,6 +18,7 @@ output stays linear however many copies a group holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,7 +35,10 @@ from playtally.operators.joins import broadcast_if_small
 BLOCK_SHINGLES = 1_000_000
 # Heads are longer than a plain prefix by one shingle in so many.
 _HEAD_PART = 10
+# Linked sets have two parts in common, and one more for every so many parts.
+_EQUAL_PART = 10
 _SECOND_ORDER = np.uint64(0xD6E8FEB86659FD93)
+_THIRD_ORDER = np.uint64(0xA0761D6478BD642F)
 
 
 def _least_overlap(size, percent: int):
@@ -54,6 +55,48 @@ def _head_length(size, percent: int):
     return size - _least_overlap(size, percent) + _shared_in_head(size)
 
 
+@lru_cache(maxsize=4096)
+def _band(size: int) -> tuple[int, int]:
+    """Smallest and largest size of the band of sizes that ``size`` is in; a band spans about a sixth."""
+    low = 1
+    while True:
+        high = low + low // 6
+        if size <= high:
+            return low, high
+        low = high + 1
+
+
+@lru_cache(maxsize=4096)
+def _part_count(largest: int, percent: int) -> int:
+    """Parts for linked sets whose smaller one has at most ``largest`` shingles; 0 if linked ones are equal."""
+    differences = (largest + 100 * largest // percent) * (100 - percent) // (100 + percent)
+    parts = differences + 2 if differences else 0
+    while parts and parts - differences < 2 + parts // _EQUAL_PART:
+        parts += 1
+    return parts
+
+
+@lru_cache(maxsize=1024)
+def _part_borders(parts: int) -> np.ndarray:
+    return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+
+def part_keys(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Keys of the sorted ``tokens``, for each band of sizes that the smaller set of a link may be in."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens * _SECOND_ORDER))])
+    found = []
+    size = _least_overlap(len(tokens), percent)
+    while size <= len(tokens):
+        low, high = _band(size)
+        parts = _part_count(high, percent)
+        if parts:
+            ends = np.concatenate([[0], np.searchsorted(tokens, _part_borders(parts)), [len(tokens)]])
+            place = np.arange(1, parts + 1, dtype=np.uint64) * _THIRD_ORDER + np.uint64(low)
+            found.append(mix(sums[ends[1:]] - sums[ends[:-1]] + mix(place)))
+        size = high + 1
+    return found
+
+
 def _set_id(tokens: np.ndarray) -> int:
     """64-bit identity of a set of shingles."""
     total = np.add.reduce(tokens * _SECOND_ORDER)
@@ -68,38 +111,37 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def shingle_heads(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, row_key, n_shingles, set_id, head`` per row of ``docs(doc_id, row_key, text)``."""
+def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, set_id, keys`` per row of ``docs(doc_id, row_key, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(2)):
-                sizes, ids, heads = [], [], []
+                sizes, ids, keys = [], [], []
                 for _, tokens in shingles(block, width):
                     sizes.append(len(tokens))
                     ids.append(_set_id(tokens) if len(tokens) else None)
-                    heads.append(tokens[: _head_length(len(tokens), percent)] if len(tokens) else tokens)
+                    keys.append(part_keys(tokens, percent) if len(tokens) else [])
+                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                nested = pa.ListArray.from_arrays(ends, _lists([k for found in keys for k in found]))
                 rows = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), _lists(heads)],
-                    ["doc_id", "row_key", "n_shingles", "set_id", "head"],
+                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), nested],
+                    ["doc_id", "row_key", "n_shingles", "set_id", "keys"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, row_key long, n_shingles long, set_id long, head array<long>")
+    return docs.mapInArrow(run, "doc_id long, row_key long, n_shingles long, set_id long, keys array<array<long>>")
 
 
-def rare_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """``set_id, token``: the shingles under which each set meets its possible partners."""
-    tokens = sets.select("set_id", F.explode("head").alias("token"))
+def rare_shared_keys(sets: DataFrame) -> DataFrame:
+    """``set_id, token``: the keys under which each of ``sets(set_id, keys)`` meets its possible partners."""
+    bands = sets.select("set_id", F.explode("keys").alias("keys"))
+    tokens = bands.select("set_id", F.size("keys").alias("parts"), F.explode("keys").alias("token"))
     frequent = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = tokens.join(frequent, "token").groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
-    # A partner may be smaller, but no smaller than the least overlap.
-    size = F.col("n_shingles")
-    partner = F.ceil(size * percent / F.lit(100)).cast("long")
-    places = F.size("shared") - (1 + F.floor(partner / _HEAD_PART)) + 1
+    ranked = tokens.join(frequent, "token").groupBy("set_id", "parts").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
+    places = F.size("shared") - (2 + F.floor(F.col("parts") / _EQUAL_PART)) + 1
     return (
-        ranked.join(sets.select("set_id", "n_shingles"), "set_id")
-        .withColumn("places", places.cast("int"))
+        ranked.withColumn("places", places.cast("int"))
         .where("places > 0")
         .select("set_id", F.explode(F.expr("slice(shared, 1, places)")).alias("entry"))
         .select("set_id", F.col("entry.token").alias("token"))
@@ -107,7 +149,7 @@ def rare_shared_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def tied_groups(rare: DataFrame) -> DataFrame:
-    """``set_id, group``: sets connected through shared rare shingles."""
+    """``set_id, group``: sets connected through shared rare keys."""
     hubs = rare.groupBy("token").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     ties = rare.join(hubs, "token").where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"))
     return connected_components(ties).select(F.col("node").alias("set_id"), F.col("component").alias("group"))
@@ -223,16 +265,16 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn(
         "row_key", F.xxhash64("doc_id", "text")
     )
-    heads = materialize(shingle_heads(docs.select("doc_id", "row_key", "text"), width, percent), "shingle-heads")
-    rows = heads.select("doc_id", "row_key", "n_shingles", "set_id")
+    keyed = materialize(shingle_keys(docs.select("doc_id", "row_key", "text"), width, percent), "shingle-keys")
+    rows = keyed.select("doc_id", "row_key", "n_shingles", "set_id")
     sets = materialize(
-        heads.where("set_id is not null")
+        keyed.where("set_id is not null")
         .groupBy("set_id", "n_shingles")
-        .agg(F.min(F.struct("row_key", "head")).alias("one"))
-        .select("set_id", "n_shingles", "one.row_key", "one.head"),
+        .agg(F.min(F.struct("row_key", "keys")).alias("one"))
+        .select("set_id", "n_shingles", "one.row_key", "one.keys"),
         "shingle-sets",
     )
-    rare = materialize(rare_shared_shingles(sets, percent), "rare-shingles")
+    rare = materialize(rare_shared_keys(sets), "rare-keys")
     groups = tied_groups(rare)
     members = materialize(groups.join(sets.select("set_id", "row_key"), "set_id"), "tied-sets")
     tokens = materialize(_member_tokens(docs.select("row_key", "text"), members, width), "tied-tokens")

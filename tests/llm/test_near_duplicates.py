@@ -54,6 +54,15 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
     assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == _expected(rows, width, percent)
 
 
+def test_common_wording_ties_no_texts(spark):
+    rng = random.Random(7)
+    rows = [(i, i, " ".join(rng.choices("abcdefgh", k=rng.choice([60, 150])))) for i in range(400)]
+    rows.append((400, 400, rows[0][2] + " z"))
+    keyed = jaccard_join.shingle_keys(spark.createDataFrame(rows, "doc_id long, row_key long, text string"), 3, 90)
+    groups = jaccard_join.tied_groups(jaccard_join.rare_shared_keys(keyed)).groupBy("group").count().collect()
+    assert [g["count"] for g in groups] == [2]
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d e f", 0, "z"), (2, "A b c d e f", 0, "y"), (2, "A b c d e f", 0, "y"), (5, None, 0, None), (6, "g h i j k l", 0, "x")]
     kept = one_of_each_group(spark.createDataFrame(rows, SCHEMA))
