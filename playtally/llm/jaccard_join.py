@@ -33,6 +33,8 @@ from playtally.operators.joins import broadcast_if_small
 
 # Shingles that one block of a large group holds; a comparison task reads two blocks.
 BLOCK_SHINGLES = 1_000_000
+# Members of groups, three numbers each, that are sent to all texts; for more, the texts are shuffled.
+MAX_MEMBERS_SENT = 1_000_000
 # Heads are longer than a plain prefix by one shingle in so many.
 _HEAD_PART = 10
 # Linked sets have two parts in common, and one more for every so many parts.
@@ -245,7 +247,7 @@ def _member_tokens(docs: DataFrame, members: DataFrame, width: int) -> DataFrame
                     [rows.column(0), rows.column(1), _lists([t for _, t in shingles(block, width)])], ["group", "set_id", "tokens"]
                 )
 
-    texts = docs.join(broadcast_if_small(members), "row_key").select("group", "set_id", "text")
+    texts = docs.join(broadcast_if_small(members, MAX_MEMBERS_SENT), "row_key").select("group", "set_id", "text")
     return texts.mapInArrow(run, "group long, set_id long, tokens array<long>")
 
 
