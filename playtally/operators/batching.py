@@ -79,9 +79,15 @@ _SUMMARY_SCHEMA = "_chunk long, entry long, exit long, closes long"
 _BLOCK_SCHEMA = "_block long, entry long, exit long, closes long"
 _RESOLVED_SCHEMA = "_chunk long, _entry long, _before long"
 
-# Bounds of a chunk of the arrival order handled by one pandas call.
+# Bounds of a chunk of the arrival order handled by one pandas call. The upper one bounds the
+# memory of a Python worker, which holds a whole chunk with all columns.
 MIN_CHUNK_ROWS = 10_000
-MAX_CHUNK_ROWS = 1_000_000
+MAX_CHUNK_ROWS = 100_000
+
+
+def default_chunk_rows(total: int, cores: int) -> int:
+    """Rows of a chunk when ``total`` rows are cut for ``cores`` cores."""
+    return min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, -(-total // (2 * cores))))
 
 
 def _scan_functions(chunk_rows, size, flush_us, total, out_columns):
@@ -251,8 +257,7 @@ def with_size_or_time_batch(
     spark = positioned.sparkSession
     total = positioned.count()
     if chunk_rows is None:
-        per_core = -(-total // (2 * spark.sparkContext.defaultParallelism))
-        chunk_rows = min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, per_core))
+        chunk_rows = default_chunk_rows(total, spark.sparkContext.defaultParallelism)
     if chunk_rows < batch_size:
         raise ValueError("chunk_rows must be at least batch_size")
     if total == 0:

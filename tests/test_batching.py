@@ -94,3 +94,7 @@ def test_fixed_size_arrival_batches(spark):
     for r in rows:
         sizes[r.batch_no] = sizes.get(r.batch_no, 0) + 1
     assert sizes == {1: 10, 2: 10, 3: 10, 4: 5}
+
+
+def test_chunks_of_a_larger_log_are_no_larger():
+    assert batching.default_chunk_rows(10**9, cores=12) == batching.default_chunk_rows(3 * 10**6, cores=12) <= 100_000
