@@ -100,15 +100,16 @@ def _arrival_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = messages.decode_messages(
         tables.payload_messages(spark, tables_dir), ("broker_ts", "kafka_partition", "msg_offset")
     )
-    return batching.arrival_order(decoded.drop("user_id", "track_id"))
+    # Unusable messages keep their place but have no event time. Only what is counted is carried along.
+    timed = decoded.withColumn("event_time", parse_event_time("timestamp"))
+    return batching.arrival_order(timed.drop("user_id", "track_id", "timestamp", "corrupt"))
 
 
 def stream_batch_partial_counts(spark: SparkSession, tables_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Partial counts per consumer batch of ``batch_size`` messages in arrival order."""
     pin_utc(spark)
     numbered = batching.with_arrival_batch(_arrival_positions(spark, tables_dir), batch_size)
-    events = messages.timed_events(numbered)
-    return window_genre_counts(events, keys=("batch_no",))
+    return window_genre_counts(numbered, keys=("batch_no",))
 
 
 def size_or_time_batches(
@@ -135,7 +136,7 @@ def demo_batch_partial_counts(
     """Partial counts per size-or-time batch, window and genre."""
     pin_utc(spark)
     labelled = batching.with_size_or_time_batch(_arrival_positions(spark, tables_dir), batch_size, flush_seconds)
-    return window_genre_counts(messages.timed_events(labelled), keys=("batch_no",))
+    return window_genre_counts(labelled, keys=("batch_no",))
 
 
 def messages_before_first_unusable(spark: SparkSession, tables_dir: str) -> DataFrame:

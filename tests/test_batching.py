@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators import batching
 from playtally.operators.ordering import rank_rows, with_position
+from playtally.plans import topic_jobs
 from playtally.sources import tables
 
 
@@ -98,3 +99,15 @@ def test_fixed_size_arrival_batches(spark):
 
 def test_chunks_of_a_larger_log_are_no_larger():
     assert batching.default_chunk_rows(10**9, cores=12) == batching.default_chunk_rows(3 * 10**6, cores=12) <= 100_000
+
+
+def test_positions_carry_only_what_is_counted(spark, scratch):
+    # A message made up for the test, and one that cannot be decoded.
+    payloads = [bytearray(b'{"genre": "pop", "timestamp": "2026-03-02T00:00:05"}'), bytearray(b"{")]
+    rows = [(0, i, dt.datetime(2026, 3, 2, 0, 0, i), value) for i, value in enumerate(payloads)]
+    schema = "kafka_partition int, msg_offset bigint, broker_ts timestamp, value binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/play_messages.parquet")
+    placed = topic_jobs._arrival_positions(spark, scratch)
+    assert {*placed.columns} == {"broker_ts", "kafka_partition", "msg_offset", "genre", "event_time", "position"}
+    assert placed.count() == 2
+    assert [tuple(r) for r in topic_jobs.demo_batch_partial_counts(spark, scratch).collect()] == [(1, "2026-03-02 00:00:00", "2026-03-02 00:01:00", "pop", 1)]
