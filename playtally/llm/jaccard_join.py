@@ -4,7 +4,8 @@ Candidates are found by *parts*. The range of shingle hashes is cut into slightl
 two linked sets of a size can have differences. As each difference spoils one part only, some parts of
 linked sets hold exactly the same shingles. A key is the hash of all shingles in one part, so two texts
 meet only where several shingles in a row of hashes agree: common wording, of which every large
-collection has plenty, ties no texts that are not alike.
+collection has plenty, ties no texts that are not alike. Only the fullest parts of a set get keys, no
+more than a linked set can differ in and a few it must share.
 
 A key of one set only can have no partner, and of the others the rarest suffice, since linked sets
 share more than one.
@@ -23,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.components import connected_components
@@ -59,21 +60,31 @@ def _head_length(size, percent: int):
 
 @lru_cache(maxsize=4096)
 def _band(size: int) -> tuple[int, int]:
-    """Smallest and largest size of the band of sizes that ``size`` is in; a band spans about a sixth."""
+    """Smallest and largest size of the band of sizes that ``size`` is in; a band spans about a half."""
     low = 1
     while True:
-        high = low + low // 6
+        high = low + low // 2
         if size <= high:
             return low, high
         low = high + 1
 
 
+def _differences(sizes: int, percent: int) -> int:
+    """Most shingles that only one of two linked sets has, by the sum of their sizes."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
+def _shared_parts(parts: int) -> int:
+    """Parts that linked sets have in common at least."""
+    return 2 + parts // _EQUAL_PART
+
+
 @lru_cache(maxsize=4096)
 def _part_count(largest: int, percent: int) -> int:
     """Parts for linked sets whose smaller one has at most ``largest`` shingles; 0 if linked ones are equal."""
-    differences = (largest + 100 * largest // percent) * (100 - percent) // (100 + percent)
+    differences = _differences(largest + 100 * largest // percent, percent)
     parts = differences + 2 if differences else 0
-    while parts and parts - differences < 2 + parts // _EQUAL_PART:
+    while parts and parts - differences < _shared_parts(parts):
         parts += 1
     return parts
 
@@ -84,7 +95,12 @@ def _part_borders(parts: int) -> np.ndarray:
 
 
 def part_keys(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of the sorted ``tokens``, for each band of sizes that the smaller set of a link may be in."""
+    """Keys of the sorted ``tokens``, for each band of sizes that the smaller set of a link may be in.
+
+    Only the fullest parts get a key: as many as the set can have differences with a partner in the
+    band, and those that linked sets have in common at least. Equal parts are equally full, so both
+    sets of a link rank what they share alike, and neither leaves out the first of it.
+    """
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens * _SECOND_ORDER))])
     found = []
     size = _least_overlap(len(tokens), percent)
@@ -94,7 +110,10 @@ def part_keys(tokens: np.ndarray, percent: int) -> list[np.ndarray]:
         if parts:
             ends = np.concatenate([[0], np.searchsorted(tokens, _part_borders(parts)), [len(tokens)]])
             place = np.arange(1, parts + 1, dtype=np.uint64) * _THIRD_ORDER + np.uint64(low)
-            found.append(mix(sums[ends[1:]] - sums[ends[:-1]] + mix(place)))
+            keys = mix(sums[ends[1:]] - sums[ends[:-1]] + mix(place))
+            partner = high if len(tokens) > high else 100 * len(tokens) // percent
+            kept = _differences(len(tokens) + partner, percent) + _shared_parts(parts)
+            found.append(keys[np.lexsort((keys, -np.diff(ends)))[:kept]])
         size = high + 1
     return found
 
@@ -113,34 +132,48 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, row_key, n_shingles, set_id, keys`` per row of ``docs(doc_id, row_key, text)``."""
+def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, set_id`` per row of ``docs(doc_id, row_key, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch.column(2)):
-                sizes, ids, keys = [], [], []
-                for _, tokens in shingles(block, width):
-                    sizes.append(len(tokens))
-                    ids.append(_set_id(tokens) if len(tokens) else None)
-                    keys.append(part_keys(tokens, percent) if len(tokens) else [])
-                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
-                nested = pa.ListArray.from_arrays(ends, _lists([k for found in keys for k in found]))
+                found = [(len(tokens), _set_id(tokens) if len(tokens) else None) for _, tokens in shingles(block, width)]
+                sizes, ids = zip(*found, strict=True)
                 rows = batch.slice(block.first, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), nested],
-                    ["doc_id", "row_key", "n_shingles", "set_id", "keys"],
+                    [rows.column(0), rows.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
+                    ["doc_id", "row_key", "n_shingles", "set_id"],
                 )
 
-    return docs.mapInArrow(run, "doc_id long, row_key long, n_shingles long, set_id long, keys array<array<long>>")
+    return docs.select("doc_id", "row_key", "text").mapInArrow(run, "doc_id long, row_key long, n_shingles long, set_id long")
+
+
+def shingle_keys(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``set_id, keys`` of each text in ``docs`` that has words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in word_blocks(batch.column(0)):
+                sets = [tokens for _, tokens in shingles(block, width) if len(tokens)]
+                keys = [part_keys(tokens, percent) for tokens in sets]
+                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                nested = pa.ListArray.from_arrays(ends, _lists([k for found in keys for k in found]))
+                yield pa.RecordBatch.from_arrays([pa.array(map(_set_id, sets), pa.int64()), nested], ["set_id", "keys"])
+
+    return docs.select("text").mapInArrow(run, "set_id long, keys array<array<long>>")
 
 
 def rare_shared_keys(sets: DataFrame) -> DataFrame:
-    """``set_id, token``: the keys under which each of ``sets(set_id, keys)`` meets its possible partners."""
+    """``set_id, token``: the keys under which each of ``sets(set_id, keys)`` meets its possible partners.
+
+    The keys are by far the most data of the join, so they are shuffled only once.
+    """
     bands = sets.select("set_id", F.explode("keys").alias("keys"))
     tokens = bands.select("set_id", F.size("keys").alias("parts"), F.explode("keys").alias("token"))
-    frequent = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
-    ranked = tokens.join(frequent, "token").groupBy("set_id", "parts").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
+    holders = Window.partitionBy("token")
+    counted = tokens.select("*", F.count("*").over(holders).alias("sets"), F.min("set_id").over(holders).alias("least"), F.max("set_id").over(holders).alias("most"))
+    ranked = counted.where("least <> most").groupBy("set_id", "parts").agg(F.sort_array(F.collect_list(F.struct("sets", "token"))).alias("shared"))
     places = F.size("shared") - (2 + F.floor(F.col("parts") / _EQUAL_PART)) + 1
     return (
         ranked.withColumn("places", places.cast("int"))
@@ -267,18 +300,13 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).withColumn(
         "row_key", F.xxhash64("doc_id", "text")
     )
-    keyed = materialize(shingle_keys(docs.select("doc_id", "row_key", "text"), width, percent), "shingle-keys")
-    rows = keyed.select("doc_id", "row_key", "n_shingles", "set_id")
-    sets = materialize(
-        keyed.where("set_id is not null")
-        .groupBy("set_id", "n_shingles")
-        .agg(F.min(F.struct("row_key", "keys")).alias("one"))
-        .select("set_id", "n_shingles", "one.row_key", "one.keys"),
-        "shingle-sets",
-    )
-    rare = materialize(rare_shared_keys(sets), "rare-keys")
+    rows = materialize(shingle_sets(docs, width), "shingle-sets")
+    firsts = materialize(rows.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")), "first-rows")
+    copies = rows.where("set_id is not null").select("row_key").distinct().join(firsts, "row_key", "left_anti")
+    different = docs.join(broadcast_if_small(copies, MAX_MEMBERS_SENT), "row_key", "left_anti")
+    rare = materialize(rare_shared_keys(shingle_keys(different, width, percent)), "rare-keys")
     groups = tied_groups(rare)
-    members = materialize(groups.join(sets.select("set_id", "row_key"), "set_id"), "tied-sets")
+    members = materialize(groups.join(firsts, "set_id"), "tied-sets")
     tokens = materialize(_member_tokens(docs.select("row_key", "text"), members, width), "tied-tokens")
     linked = connected_components(set_links(tokens, percent))
     return label_rows(rows, linked)

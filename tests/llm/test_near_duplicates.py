@@ -63,6 +63,27 @@ def test_common_wording_ties_no_texts(spark):
     assert [g["count"] for g in groups] == [2]
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_keys(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(5, 60), 100, 127, 128, 191, 192, 500, 3000]:
+        for extra in (0, rng.integers(0, size + 1), size):
+            # As many differences as two linked sets can have, on one side, on both or mixed.
+            differences = size * (100 - percent) // percent
+            own = min(int(extra), differences)
+            tokens = rng.integers(0, 2**64, size + differences, dtype=np.uint64)
+            pair = [np.sort(tokens[: size + own]), np.sort(np.concatenate([tokens[:size], tokens[size + own :]]))]
+            keys = [jaccard_join.part_keys(side, percent) for side in pair]
+            assert differences == 0 or any(len(np.intersect1d(a, b)) >= 2 + max(len(a), len(b)) // 10 for a in keys[0] for b in keys[1])
+
+
+@pytest.mark.parametrize("percent,share", [(80, 0.5), (90, 0.19)])
+def test_sets_have_far_fewer_keys_than_shingles(percent, share):
+    rng = np.random.default_rng(4)
+    sets = [np.sort(rng.integers(0, 2**64, size, dtype=np.uint64)) for size in range(200, 1000, 7)]
+    assert sum(len(keys) for tokens in sets for keys in jaccard_join.part_keys(tokens, percent)) < share * sum(map(len, sets))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c d e f", 0, "z"), (2, "A b c d e f", 0, "y"), (2, "A b c d e f", 0, "y"), (5, None, 0, None), (6, "g h i j k l", 0, "x")]
     kept = one_of_each_group(spark.createDataFrame(rows, SCHEMA))
