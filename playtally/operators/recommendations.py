@@ -9,6 +9,8 @@ from playtally.operators.listening import track_pairs
 
 # Likeness is held in millionths, so that sums are the same in any order.
 LIKENESS_UNIT = 1_000_000
+# Tracks of listeners, in rows, that one task finds recommendations for; each may bring 50 candidates.
+PLAYED_PER_TASK = 20_000
 
 
 def listener_tracks(events: DataFrame) -> DataFrame:
@@ -47,7 +49,10 @@ def recommend_tracks(played: DataFrame, similar: DataFrame, k: int = 10) -> Data
     A track's score is the sum of its likeness to the listener's own tracks. Where these lead to fewer
     than ``k``, the most widely played tracks follow, with score 0; the ``2 * k`` first of them are
     considered. Ties go by track id. ``played`` holds ``listener_tracks``, stored, as it is read several times.
+
+    Listeners are dealt over as many tasks as their tracks need, so the memory of a task does not grow with the table.
     """
+    tasks = max(played.sparkSession.sparkContext.defaultParallelism, -(-played.count() // PLAYED_PER_TASK))
     widely = played.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "track_id").limit(2 * k)
     chart = F.lit([row.track_id for row in widely.collect()]).cast("array<string>")
     new, own = F.lit(False).alias("own"), F.lit(True).alias("own")
@@ -58,6 +63,7 @@ def recommend_tracks(played: DataFrame, similar: DataFrame, k: int = 10) -> Data
     scored = (
         learned.union(charted)
         .union(known)
+        .repartition(tasks, "user_id")
         .groupBy("user_id", "track_id")
         .agg(F.sum("likeness").alias("score"), F.min("place").alias("place"), F.bool_or("own").alias("own"))
         .where("NOT own")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from playtally.operators import recommendations
 from playtally.operators.recommendations import listener_tracks, recommend_tracks, similar_tracks
 
 EVENTS = "user_id string, track_id string, event_time timestamp"
@@ -33,3 +36,12 @@ def test_new_and_unusual_listeners(spark):
     rows = recommend_tracks(played, similar_tracks(played)).collect()
     assert sorted(map(tuple, rows)) == [("a", 1, "y", 0.0), ("b", 1, "x", 0.0), ("e", 1, "y", 0.0)]
     assert recommend_tracks(played.limit(0), similar_tracks(played.limit(0))).count() == 0
+
+
+def test_more_listeners_get_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PLAYED_PER_TASK", 20)
+    events = spark.createDataFrame([(f"u{i}", f"t{(i + j) % 30}", AT) for i in range(400) for j in range(2)], EVENTS)
+    played = listener_tracks(events).persist()
+    rows = recommend_tracks(played, similar_tracks(played)).groupBy(F.spark_partition_id()).agg(F.count_distinct("user_id").alias("users")).collect()
+    played.unpersist()
+    assert sum(r.users for r in rows) == 400 and max(r.users for r in rows) <= 40
