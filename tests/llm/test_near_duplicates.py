@@ -9,9 +9,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playtally.llm import jaccard_join
+from playtally.llm import components, jaccard_join
 from playtally.llm.components import connected_components
 from playtally.llm.jaccard_join import link_forest, near_duplicate_components, one_of_each_group
+from playtally.llm.storage import materialize
 
 SCHEMA = "doc_id long, text string, n_shingles int, group string"
 
@@ -113,3 +114,28 @@ def test_link_forest_connects_what_links_connect():
 def test_connected_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 100), (51, 50), (51, 50)], "a long, b long")
     assert {r.node: r.component for r in connected_components(edges).collect()} == {**dict.fromkeys(range(41), 0), 50: 50, 51: 50}
+
+
+def test_connected_components_of_random_edges(spark):
+    rng = random.Random(11)
+    edges = [(rng.randrange(-150, 150), rng.randrange(-150, 150)) for _ in range(140)] + [(None, 3), (4, None), (500, 500)]
+    least = {node: node for edge in edges for node in edge if None not in edge and edge[0] != edge[1]}
+    for _ in least:
+        for a, b in edges:
+            if a in least and b in least:
+                least[a] = least[b] = min(least[a], least[b])
+    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted(least.items())
+
+
+def test_rounds_of_connected_components_have_small_plans(spark, monkeypatch, capsys):
+    scans = []
+
+    def counted(df, name):
+        df.explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+        return materialize(df, name)
+
+    monkeypatch.setattr(components, "materialize", counted)
+    connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long")).collect()
+    assert max(scans) == 2
